@@ -59,7 +59,7 @@ def _parse(raw: Column, name: str, dtype: T.DataType) -> Column:
         low = F.lower(v)
         parsed = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
     elif isinstance(dtype, T.DateType):
-        parsed = F.when(v.rlike(_DATE_RE), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+        parsed = F.when(v.rlike(_DATE_RE), F.try_to_date(v, "yyyy-MM-dd"))
     elif isinstance(dtype, T.TimestampNTZType):
         parsed = F.when(v.rlike(_TS_RE), v.try_cast("timestamp_ntz"))
     else:
