@@ -27,16 +27,20 @@ def filter_options(accounts: DataFrame, dimensions: Sequence[str] = SEGMENT_DIME
     )
 
 
-def in_list(col: Column | str, values: Sequence | None) -> Column:
-    """Membership test for one filter list."""
+def in_list(col: Column | str, values: Sequence | None) -> Column | None:
+    """Membership test for one filter list; None when the list is absent.
+
+    The test is a plain ``IN`` (plus ``IS NULL`` when the list holds None),
+    so it is pushed to the Parquet scan.  A NULL value makes ``IN`` NULL,
+    which a filter treats as false.
+    """
     c = F.col(col) if isinstance(col, str) else col
     if values is None:
-        return F.lit(True)
+        return None
     present = [v for v in values if v is not None]
-    test = c.isin(*present) if present else F.lit(False)
-    if len(present) < len(values):
-        test = test | c.isNull()
-    return F.coalesce(test, F.lit(False))
+    if len(present) == len(values):
+        return c.isin(*present) if present else F.lit(False)
+    return (c.isin(*present) | c.isNull()) if present else c.isNull()
 
 
 def account_filter(
@@ -45,11 +49,17 @@ def account_filter(
     referrals: Sequence | None = None,
 ) -> Column:
     """The AND of the three filter lists as one predicate."""
-    return (
-        in_list("plan_tier", plans)
-        & in_list("country", countries)
-        & in_list("referral_source", referrals)
-    )
+    tests = [
+        t
+        for t in (in_list("plan_tier", plans), in_list("country", countries), in_list("referral_source", referrals))
+        if t is not None
+    ]
+    if not tests:
+        return F.lit(True)
+    out = tests[0]
+    for t in tests[1:]:
+        out = out & t
+    return out
 
 
 def filter_accounts(

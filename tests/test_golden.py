@@ -239,3 +239,15 @@ def test_null_flags_single_status_and_empty_input(spark, g):
     empty_days = churn.days_to_churn(g["e"].limit(0), g["a"])
     assert churn.days_to_churn_histogram(empty_days).count() == 0
     assert rows(churn.median_days_to_churn(empty_days), "median_days") == [(None,)]
+
+
+def test_filter_lists_none_empty_and_null_values(g):
+    a = g["a"]
+    assert filters.filter_accounts(a).count() == 6
+    assert filters.filter_accounts(a, countries=[]).count() == 0
+    assert sorted(r.account_id for r in filters.filter_accounts(a, countries=[None]).collect()) == ["A5"]
+    picked = filters.filter_accounts(a, plans=["Basic"], countries=["DE", None])
+    assert sorted(r.account_id for r in picked.collect()) == ["A1", "A5"]
+    assert filters.filter_accounts(a, countries=["de"]).count() == 0
+    kpis = filters.header_kpis(a, g["s"], plans=["Pro"]).collect()[0]
+    assert (kpis.total_accounts, kpis.churned_accounts, kpis.churn_rate, kpis.avg_lifetime_active) == (2, 1, 50.0, 160.0)
