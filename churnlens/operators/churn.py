@@ -182,9 +182,31 @@ def days_to_churn(events: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def days_to_churn_counts(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The days-to-churn multiset as ``days_to_churn, n`` pairs.
+
+    Events are first counted per (account, churn date), so an account with
+    many events reaches the join as one row per date; the pairs are then
+    summed per day value.  The result is bounded by the span of dates.
+    """
+    per_day = events.groupBy("account_id", "churn_date").agg(F.count(F.lit(1)).alias("n"))
+    signups = accounts.select("account_id", "signup_date")
+    d = F.datediff("churn_date", "signup_date").cast("long")
+    return (
+        per_day.join(signups, "account_id")
+        .select(d.alias("days_to_churn"), "n")
+        .filter(F.col("days_to_churn") >= 0)
+        .groupBy("days_to_churn")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 def _value_counts(days: DataFrame) -> DataFrame:
-    """Distinct day values with their multiplicity.  The result is bounded
-    by the span of dates, not by the number of events."""
+    """Distinct day values with their multiplicity.  Accepts the rows of
+    ``days_to_churn`` or the pairs of ``days_to_churn_counts``; the result
+    is bounded by the span of dates, not by the number of events."""
+    if "n" in days.columns:
+        return days.select("days_to_churn", "n")
     return days.groupBy("days_to_churn").agg(F.count(F.lit(1)).alias("n"))
 
 

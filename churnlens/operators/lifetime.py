@@ -38,11 +38,10 @@ def lifetime_value(subscriptions: DataFrame, accounts: DataFrame, as_of: str = A
             F.count_if(F.col("churn_flag").eqNullSafe(True)).cast("double"), F.sum("tenure_months")
         ).alias("plan_monthly_churn_rate")
     )
-    # One row per plan tier: a handful of rows.
     remaining = F.try_divide(F.lit(1.0), F.col("plan_monthly_churn_rate"))
     return (
         accts.join(per_account, "account_id", "left")
-        .join(F.broadcast(plan_rates), F.col("plan_tier").eqNullSafe(F.col("rate_plan")), "left")
+        .join(plan_rates, F.col("plan_tier").eqNullSafe(F.col("rate_plan")), "left")
         .select(
             "account_id",
             "plan_tier",

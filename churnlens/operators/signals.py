@@ -30,10 +30,12 @@ def usage_by_subscription(usage: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_features(usage: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_features(usage: DataFrame, rsd: float = 0.02) -> DataFrame:
     """As ``usage_by_subscription`` with the distinct feature count taken from
     a HyperLogLog++ sketch (relative standard deviation ``rsd``), which
-    needs one shuffle instead of two."""
+    needs one shuffle instead of two.  The sketch buffer is per group, so
+    the precision is kept moderate: at 0.02 a group holds about 3 KB and
+    small counts are still exact to within one."""
     return usage.groupBy("subscription_id").agg(
         F.sum("usage_count").alias("total_usage"),
         F.approx_count_distinct("feature_name", rsd).cast("long").alias("unique_features_approx"),
@@ -228,6 +230,26 @@ def satisfaction_histogram(scores: DataFrame, width: float = 0.5) -> DataFrame:
     )
 
 
+def satisfaction_histogram_by_account(tickets: DataFrame, accounts: DataFrame, width: float = 0.5) -> DataFrame:
+    """The satisfaction histogram computed without materialising the scored
+    ticket rows: tickets are counted per (account, bin) first, so an
+    account holding many tickets meets the join as a few rows, and the
+    counts are summed per status and bin after it."""
+    w = float(width)
+    per_account = (
+        tickets.filter(F.col("satisfaction_score").isNotNull())
+        .groupBy("account_id", (F.floor(F.col("satisfaction_score") / w) * w).cast("double").alias("bin_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    flags = accounts.select("account_id", "churn_flag")
+    return (
+        per_account.join(flags, "account_id")
+        .groupBy(status_label("churn_flag").alias("status"), "bin_start")
+        .agg(F.sum("n").alias("count"))
+        .orderBy(F.asc_nulls_last("status"), "bin_start")
+    )
+
+
 def status_metrics(summary: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """A per-flag comparison in long form: one row per status and metric.
     The NULL-flag row is dropped."""

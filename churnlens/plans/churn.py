@@ -59,6 +59,12 @@ def _days(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.days_to_churn(load_table(spark, base_dir, "churn_events"), load_table(spark, base_dir, "accounts"))
 
 
+def _day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.days_to_churn_counts(
+        load_table(spark, base_dir, "churn_events"), load_table(spark, base_dir, "accounts")
+    )
+
+
 def days_to_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from signup to each churn event."""
     return _days(spark, base_dir)
@@ -66,17 +72,17 @@ def days_to_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def days_to_churn_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty-bin histogram of days to churn."""
-    return ops.days_to_churn_histogram(_days(spark, base_dir))
+    return ops.days_to_churn_histogram(_day_counts(spark, base_dir))
 
 
 def median_days_to_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median of days to churn."""
-    return ops.median_days_to_churn(_days(spark, base_dir))
+    return ops.median_days_to_churn(_day_counts(spark, base_dir))
 
 
 def days_to_churn_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quantiles of days to churn."""
-    return ops.days_to_churn_quantiles(_days(spark, base_dir))
+    return ops.days_to_churn_quantiles(_day_counts(spark, base_dir))
 
 
 def approx_median_days_to_churn(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -125,14 +125,13 @@ def dashboard_datasets(tables: Tables) -> dict[str, DataFrame]:
         tables.feature_usage,
         tables.support_tickets,
     )
-    days = churn.days_to_churn(e, a)
+    days = churn.days_to_churn_counts(e, a)
     reasons_plan = churn.reasons_by_plan(e, a)
     retention = cohorts.cohort_retention(a, e)
     recent = cohorts.recent_cohorts(retention)
     rev = revenue.revenue_by_status(s)
     fvc = signals.feature_vs_churn(s, u)
     svc = signals.support_vs_churn(a, t)
-    scores = signals.satisfaction_scores(t, a)
     return {
         "header_kpis": filters.header_kpis(a, s),
         "filter_options": filters.filter_options(a),
@@ -150,7 +149,7 @@ def dashboard_datasets(tables: Tables) -> dict[str, DataFrame]:
         "feature_status_metrics": signals.status_metrics(fvc, signals.FEATURE_METRICS),
         "support_status_metrics": signals.status_metrics(svc, signals.SUPPORT_METRICS),
         "top_churn_features": signals.top_churn_features(u, s),
-        "satisfaction_histogram": signals.satisfaction_histogram(scores),
+        "satisfaction_histogram": signals.satisfaction_histogram_by_account(t, a),
         "revenue_kpis": revenue.revenue_kpis(rev),
         "mrr_split": revenue.mrr_split(rev),
         "revenue_by_status": rev,

@@ -96,4 +96,4 @@ def satisfaction_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def satisfaction_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half-point score histogram per churn status."""
-    return ops.satisfaction_histogram(satisfaction_scores(spark, base_dir))
+    return ops.satisfaction_histogram_by_account(_tickets(spark, base_dir), _accounts(spark, base_dir))

@@ -251,3 +251,12 @@ def test_filter_lists_none_empty_and_null_values(g):
     assert filters.filter_accounts(a, countries=["de"]).count() == 0
     kpis = filters.header_kpis(a, g["s"], plans=["Pro"]).collect()[0]
     assert (kpis.total_accounts, kpis.churned_accounts, kpis.churn_rate, kpis.avg_lifetime_active) == (2, 1, 50.0, 160.0)
+
+
+def test_pre_aggregated_paths_agree_with_row_paths(g):
+    rows_hist = churn.days_to_churn_histogram(churn.days_to_churn(g["e"], g["a"]))
+    pair_hist = churn.days_to_churn_histogram(churn.days_to_churn_counts(g["e"], g["a"]))
+    assert rows_hist.collect() == pair_hist.collect()
+    by_rows = signals.satisfaction_histogram(signals.satisfaction_scores(g["t"], g["a"]))
+    by_account = signals.satisfaction_histogram_by_account(g["t"], g["a"])
+    assert by_rows.collect() == by_account.collect()
