@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import flag_count, month_start
 from churnlens.functions.rounding import round_half_up
+from churnlens.operators.joins import skew_split_join
 
 DEFAULT_REASONS = ("features", "pricing", "support", "budget", "competitor", "unknown")
 """Reason codes shown as columns of the plan-by-reason matrix, in display order."""
@@ -170,13 +171,13 @@ def days_to_churn(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Days from signup to each churn event, one row per matched event row.
 
     Events with no matching account, NULL dates and negative differences
-    are dropped; 0 is kept and repeated event rows repeat.
+    are dropped; 0 is kept and repeated event rows repeat.  Accounts with a
+    large share of the events are joined by broadcast.
     """
     signups = accounts.select("account_id", "signup_date")
     d = F.datediff("churn_date", "signup_date").cast("long")
     return (
-        events.select("account_id", "churn_date")
-        .join(signups, "account_id")
+        skew_split_join(events.select("account_id", "churn_date"), signups, "account_id")
         .select(d.alias("days_to_churn"))
         .filter(F.col("days_to_churn") >= 0)
     )

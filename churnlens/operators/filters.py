@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import flag_count
 from churnlens.functions.rounding import round_half_up
 from churnlens.operators.churn import SEGMENT_DIMENSIONS
+from churnlens.operators.joins import skew_split_join
 
 
 def filter_options(accounts: DataFrame, dimensions: Sequence[str] = SEGMENT_DIMENSIONS) -> DataFrame:
@@ -81,9 +82,10 @@ def filter_churn_events(
     referrals: Sequence | None = None,
 ) -> DataFrame:
     """Churn event rows of the selected accounts, each once however many
-    account rows match (a left semi join; ids are never collected)."""
-    chosen = filter_accounts(accounts, plans, countries, referrals).select("account_id")
-    return events.join(chosen, "account_id", "left_semi").select(*events.columns)
+    account rows match (a left semi join; ids are never collected, and an
+    account with a large share of the events is matched by broadcast)."""
+    chosen = filter_accounts(accounts, plans, countries, referrals).select("account_id").distinct()
+    return skew_split_join(events, chosen, "account_id", "left_semi").select(*events.columns)
 
 
 def account_kpis(accounts: DataFrame) -> DataFrame:

@@ -1,0 +1,54 @@
+"""Joins of a large fact table to a keyed table when a few keys are hot.
+
+A row-level join (one output row per fact row) cannot collapse a hot key
+the way an aggregate does.  ``skew_split_join`` finds the keys holding more
+than ``share`` of the fact rows -- at most ``1 / share`` keys, so that set
+has a proven size bound -- and joins the fact rows of those keys to a
+broadcast of their keyed rows, map-side and spread over every fact task.
+Every other row takes the regular shuffle join.  Adaptive execution's
+skew-join split covers the same case at run time when it is enabled; the
+explicit split does not depend on its thresholds.
+
+The keyed side must hold few rows per key (an id-keyed table such as
+accounts or subscriptions), since its rows for the hot keys are broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.001
+"""A key is hot when it holds more than this share of the fact rows."""
+
+
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Non-NULL keys holding more than ``share`` of the rows of ``fact``;
+    at most ``1 / share`` rows.  Counting is a map-side combined aggregate
+    and the total is a scalar subquery."""
+    total = fact.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return (
+        fact.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > total * F.lit(float(share)))
+        .select(key)
+    )
+
+
+def skew_split_join(
+    fact: DataFrame, keyed: DataFrame, key: str, how: str = "inner", share: float = HOT_SHARE
+) -> DataFrame:
+    """``fact.join(keyed, key, how)`` with hot keys joined by broadcast.
+
+    ``how`` is ``inner`` or ``left_semi``.  The result has the rows of the
+    plain join, in another order.
+    """
+    if how not in ("inner", "left_semi"):
+        raise ValueError("skew_split_join supports inner and left_semi joins")
+    hot = F.broadcast(hot_keys(fact, key, share).withColumn("_hot", F.lit(True)))
+    tagged = fact.join(hot, key, "left")
+    hot_rows = tagged.filter(F.col("_hot")).drop("_hot")
+    cold_rows = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    hot_keyed = keyed.join(hot.select(key), key, "left_semi")
+    return hot_rows.join(F.broadcast(hot_keyed), key, how).unionByName(cold_rows.join(keyed, key, how))
