@@ -146,7 +146,7 @@ def holdout_flag(account_id: str = "account_id", folds: int = 5, seed: int = 17)
     return F.pmod(F.xxhash64(F.col(account_id), F.lit(seed)), F.lit(folds)) == 0
 
 
-def train_churn_risk(signals: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> RiskModel:
+def train_churn_risk(signals: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> RiskModel:
     """Fit the model on flagged accounts outside the hold-out, report the
     hold-out ROC AUC and score every account."""
     features = [c for c in signals.columns if c not in ("account_id", "churn_flag")]
@@ -169,10 +169,10 @@ def train_churn_risk(signals: DataFrame, reg_param: float = 0.01, max_iter: int
     )
     model = pipeline.fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    scored_test = model.transform(test)
-    auc = float(evaluator.evaluate(scored_test)) if test.limit(1).count() else float("nan")
+    sizes = labelled.agg(F.count_if(~held).alias("train"), F.count_if(held).alias("test")).first()
+    auc = float(evaluator.evaluate(model.transform(test))) if sizes["test"] else float("nan")
     scores = model.transform(signals).select(
         F.col("account_id").cast("long"),
         vector_to_array("probability")[1].cast("double").alias("churn_risk"),
     )
-    return RiskModel(scores=scores, auc=auc, train_accounts=train.count(), test_accounts=test.count())
+    return RiskModel(scores=scores, auc=auc, train_accounts=int(sizes["train"]), test_accounts=int(sizes["test"]))
