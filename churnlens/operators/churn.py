@@ -324,3 +324,47 @@ def reasons_by_plan_matrix(
     return out.select(
         "plan_tier", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long").alias(c) for c in value_cols]
     ).orderBy(F.asc_nulls_last("plan_tier"))
+
+
+def reactivation_rate(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Share of churn events whose account came back, per account plan tier
+    and reason code.  Events are counted per account first; events with no
+    matching account are dropped."""
+    per_account = events.groupBy("account_id", "reason_code").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("is_reactivation").eqNullSafe(True)).alias("n_back"),
+    )
+    plans = accounts.select("account_id", "plan_tier")
+    return (
+        per_account.join(plans, "account_id")
+        .groupBy("plan_tier", "reason_code")
+        .agg(F.sum("n_events").alias("events"), F.sum("n_back").alias("reactivated"))
+        .select(
+            "plan_tier",
+            "reason_code",
+            F.col("events").cast("long"),
+            F.col("reactivated").cast("long"),
+            round_half_up(F.col("reactivated") * 100.0 / F.col("events"), 1).alias("reactivation_pct"),
+        )
+        .orderBy(F.asc_nulls_last("plan_tier"), F.asc_nulls_last("reason_code"))
+    )
+
+
+def refund_impact(events: DataFrame) -> DataFrame:
+    """Refunds paid on churn per month and reason code: events, events with
+    a refund, total refunds (exact) and the mean refund over events with a
+    known amount."""
+    return (
+        events.groupBy(month_start("churn_date").alias("month"), "reason_code")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("refund_amount_usd") > 0).alias("refunded_events"),
+            F.coalesce(F.sum("refund_amount_usd"), F.lit(0).cast("decimal(18,2)"))
+            .cast("decimal(38,2)")
+            .alias("total_refund"),
+            F.try_divide(
+                F.sum("refund_amount_usd").cast("double"), F.count("refund_amount_usd").cast("double")
+            ).alias("avg_refund"),
+        )
+        .orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("reason_code"))
+    )

@@ -229,3 +229,66 @@ def mrr_movements(
         for m in ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")
     ]
     return calendar.join(F.broadcast(moves), "month", "left").select("month", *money).orderBy("month")
+
+
+def net_revenue_retention_by_cohort(
+    subscriptions: DataFrame,
+    accounts: DataFrame,
+    first: str = REPORT_FIRST_MONTH,
+    last: str = REPORT_LAST_MONTH,
+) -> DataFrame:
+    """Net revenue retention of each signup cohort: the cohort's MRR on the
+    first day of each month, as a percentage of its MRR on the first day of
+    the month after signup (expansion raises it, contraction and churn
+    lower it).
+
+    Per-account revenue deltas are summed per (cohort, month) after the
+    join, so the running sum that restores the cohort's MRR spans at most
+    one row per cohort and month.  Each cohort's months come from a
+    generated sequence, not from a join.
+    """
+    lo = F.lit(first).cast("date")
+    hi = F.lit(last).cast("date")
+    deltas = _activity_deltas(subscriptions, first, last, "account_id").groupBy("account_id", "month").agg(
+        F.sum("mrr").alias("delta")
+    )
+    cohorts = accounts.filter(F.col("signup_date").isNotNull()).select(
+        "account_id", month_start("signup_date").alias("cohort_month")
+    )
+    start = F.greatest(F.col("cohort_month"), lo)
+    per_cohort = (
+        deltas.join(cohorts, "account_id")
+        .withColumn("month", F.greatest(F.col("month"), start))
+        .groupBy("cohort_month", "month")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    grid = (
+        cohorts.select("cohort_month")
+        .distinct()
+        .filter(F.col("cohort_month") <= hi)
+        .select("cohort_month", F.explode(F.sequence(start, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    )
+    running = (
+        Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    mrr = grid.join(per_cohort, ["cohort_month", "month"], "left").withColumn(
+        "cohort_mrr", F.sum(F.coalesce("delta", zero)).over(running).cast("decimal(38,2)")
+    )
+    base_month = F.greatest(F.add_months("cohort_month", 1), lo)
+    whole = Window.partitionBy("cohort_month")
+    base = F.max(F.when(F.col("month") == base_month, F.col("cohort_mrr"))).over(whole)
+    return (
+        mrr.withColumn("base_mrr", base)
+        .filter(F.col("month") >= base_month)
+        .select(
+            "cohort_month",
+            "month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since_signup"),
+            "cohort_mrr",
+            round_half_up(
+                F.try_divide(F.col("cohort_mrr").cast("double") * 100.0, F.col("base_mrr").cast("double")), 1
+            ).alias("nrr_pct"),
+        )
+        .orderBy("cohort_month", "month")
+    )

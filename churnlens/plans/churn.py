@@ -103,3 +103,13 @@ def reasons_by_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def reasons_by_plan_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plan-by-reason matrix of churn events for the heat map."""
     return ops.reasons_by_plan_matrix(reasons_by_plan(spark, base_dir))
+
+
+def reactivation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of churn events followed by a reactivation, per plan and reason."""
+    return ops.reactivation_rate(load_table(spark, base_dir, "churn_events"), load_table(spark, base_dir, "accounts"))
+
+
+def refund_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refunds paid on churn per month and reason."""
+    return ops.refund_impact(load_table(spark, base_dir, "churn_events"))

@@ -1,0 +1,6 @@
+-- Share of churn events whose account came back, per account plan and reason.
+SELECT a.plan_tier, e.reason_code, count(*) AS events,
+       count(*) FILTER (WHERE e.is_reactivation) AS reactivated,
+       round(CAST(count(*) FILTER (WHERE e.is_reactivation) AS DOUBLE) * 100 / count(*), 1) AS reactivation_pct
+FROM churn_events e JOIN accounts a ON e.account_id = a.account_id
+GROUP BY 1, 2

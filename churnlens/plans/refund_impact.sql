@@ -1,0 +1,8 @@
+-- Refunds paid on churn per month and reason code.
+SELECT CAST(date_trunc('month', churn_date) AS DATE) AS month, reason_code,
+       count(*) AS events,
+       count(*) FILTER (WHERE refund_amount_usd > 0) AS refunded_events,
+       CAST(coalesce(sum(refund_amount_usd), 0) AS DECIMAL(38, 2)) AS total_refund,
+       CAST(sum(refund_amount_usd) AS DOUBLE) / nullif(count(refund_amount_usd), 0) AS avg_refund
+FROM churn_events
+GROUP BY 1, 2

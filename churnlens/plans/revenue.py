@@ -46,3 +46,8 @@ def mrr_movements(spark: SparkSession, base_dir: str) -> DataFrame:
 def subscription_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kaplan-Meier survival of subscriptions."""
     return survival(_subs(spark, base_dir))
+
+
+def net_revenue_retention_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net revenue retention of each signup cohort by month."""
+    return ops.net_revenue_retention_by_cohort(_subs(spark, base_dir), load_table(spark, base_dir, "accounts"))
