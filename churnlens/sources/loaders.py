@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import AS_OF
-from churnlens.functions.columns import duration_days, month_start
+from churnlens.functions.columns import month_start
+from churnlens.operators.prepare import subscription_duration
 from churnlens.sources import schemas
 
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -126,10 +127,7 @@ def add_durations(subscriptions: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
     Later end dates are not capped at ``as_of``; it only replaces NULL ends.
     """
-    filled = F.coalesce(F.col("end_date"), F.lit(as_of).cast("date"))
-    return subscriptions.withColumn("end_date_filled", filled).withColumn(
-        "duration_days", duration_days("start_date", "end_date_filled")
-    )
+    return subscription_duration(subscriptions, as_of)
 
 
 def load_churn_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
