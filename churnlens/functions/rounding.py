@@ -6,7 +6,7 @@ Two rules appear in the figures:
 * half to even on the scaled value (NumPy style): 6.25 -> 6.2
 
 Both scale the double by ``10**digits`` first and round the scaled value to
-an integer, which is what the published figures do.  Spark's own
+an integer, which is how the dashboard figures are defined.  Spark's own
 ``round(x, d)`` and ``bround(x, d)`` round the decimal text of ``x`` instead
 and disagree on values such as 23/40 at two places, so they are not used.
 """

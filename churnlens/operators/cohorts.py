@@ -6,7 +6,7 @@ NULL signup date belong to none.
 Two ways of counting churned accounts exist:
 
 * ``rows`` -- a flagged account counts once per churn event row it has, and
-  at least once.  This is how the published dashboard counts, so churned
+  at least once.  This is the dashboard's headline count, so churned
   can exceed the cohort size and retention can fall below zero.
 * ``accounts`` -- each flagged account counts once, so rates stay within
   0..100.

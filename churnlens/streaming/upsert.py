@@ -56,7 +56,7 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The summary as of the last committed batch, in its published shape:
+    """The summary as of the last committed batch, in its public shape:
     ``subscription_id, total_usage, unique_features, errors, last_usage_date``."""
     done = committed_batches(spark, table)
     if done:
