@@ -242,6 +242,16 @@ QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 """Probabilities reported by the quantile tables."""
 
 
+def _by_probability(values: DataFrame, ps: list[float], dtype: str) -> DataFrame:
+    """One row per probability from the one-row array ``v`` of quantiles;
+    every probability keeps its row, with NULL days when there are no
+    values."""
+    return values.select(F.posexplode(F.array(*[F.lit(p) for p in ps])).alias("i", "p"), "v").select(
+        F.col("p").cast("double").alias("p"),
+        F.col("v")[F.col("i")].cast(dtype).alias("days"),
+    ).orderBy("p")
+
+
 def median_days_to_churn(days: DataFrame) -> DataFrame:
     """Exact median: the middle value, or the mean of the two middle values
     for an even count; NULL when there are no values."""
@@ -262,12 +272,7 @@ def days_to_churn_quantiles(days: DataFrame, probabilities: Sequence[float] = QU
     values = counts.agg(
         F.percentile("days_to_churn", F.array(*[F.lit(p) for p in ps]), F.col("n")).alias("v")
     )
-    return values.select(
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("v")))
-    ).select(
-        F.col("col.p").cast("double").alias("p"),
-        F.col("col.v").cast("double").alias("days"),
-    ).orderBy("p")
+    return _by_probability(values, ps, "double")
 
 
 def approx_median_days_to_churn(days: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -286,12 +291,7 @@ def approx_days_to_churn_quantiles(
     values = days.agg(
         F.percentile_approx("days_to_churn", F.array(*[F.lit(p) for p in ps]), accuracy).alias("v")
     )
-    return values.select(
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("v")))
-    ).select(
-        F.col("col.p").cast("double").alias("p"),
-        F.col("col.v").cast("long").alias("days"),
-    ).orderBy("p")
+    return _by_probability(values, ps, "long")
 
 
 def reasons_by_plan(events: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -260,3 +260,12 @@ def test_pre_aggregated_paths_agree_with_row_paths(g):
     by_rows = signals.satisfaction_histogram(signals.satisfaction_scores(g["t"], g["a"]))
     by_account = signals.satisfaction_histogram_by_account(g["t"], g["a"])
     assert by_rows.collect() == by_account.collect()
+
+
+def test_quantile_tables_keep_their_rows_on_no_values(g):
+    empty = churn.days_to_churn(g["e"].limit(0), g["a"])
+    exact = rows(churn.days_to_churn_quantiles(empty), "p", "days")
+    assert exact == [(0.1, None), (0.25, None), (0.5, None), (0.75, None), (0.9, None)]
+    approx = rows(churn.approx_days_to_churn_quantiles(empty), "p", "days")
+    assert approx == exact
+    assert rows(churn.approx_median_days_to_churn(empty), "median_days") == [(None,)]
