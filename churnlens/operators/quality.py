@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF
-from churnlens.sources.schemas import SCHEMAS
 from churnlens.sources.tables import Tables
 
 PARENTS = (
@@ -68,10 +67,16 @@ def _count_where(df: DataFrame, cond) -> DataFrame:
     return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("bad_rows"))
 
 
-def _repeated(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, from one aggregation over all columns."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return copies.agg(F.sum(F.col("n") - 1).alias("bad_rows"))
+COPY_KEYS = {"churn_events": "churn_event_id", "feature_usage": "usage_id"}
+"""Ids whose equal rows are copies of one row: distinct rows are distinct ids."""
+
+
+def _repeated(df: DataFrame, key: str) -> DataFrame:
+    """Rows minus distinct rows.  Rows sharing ``key`` are copies, so the
+    distinct rows are the distinct keys; only the key column is shuffled,
+    and a group of many copies collapses map-side."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(F.sum(F.col("n") - 1).alias("bad_rows"))
 
 
 def input_quality_checks(tables: Tables, as_of: str = AS_OF) -> DataFrame:
@@ -96,9 +101,8 @@ def input_quality_checks(tables: Tables, as_of: str = AS_OF) -> DataFrame:
     checks.append(
         _check("subscriptions", "start_after_as_of", _count_where(subs, F.col("start_date") > F.lit(as_of).cast("date")))
     )
-    for name in ("churn_events", "feature_usage"):
-        raw = t[name].select(*[f.name for f in SCHEMAS[name].fields])
-        checks.append(_check(name, "repeated_row", _repeated(raw)))
+    for name, key in COPY_KEYS.items():
+        checks.append(_check(name, "repeated_row", _repeated(t[name], key)))
 
     checks.append(_check("accounts", "null_churn_flag", _count_where(t["accounts"], F.col("churn_flag").isNull())))
 
