@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from churnlens import AS_OF
 from churnlens.functions.columns import duration_days
+from churnlens.sources.workspace import shared_dir
 
 PLAN_TIERS = ("Basic", "Pro", "Enterprise")
 """Plan tiers encoded as indicator signals."""
@@ -150,8 +151,9 @@ def train_churn_risk(signals: DataFrame, reg_param: float = 0.01, max_iter: int
     """Fit the model on flagged accounts outside the hold-out, report the
     hold-out ROC AUC and score every account."""
     features = [c for c in signals.columns if c not in ("account_id", "churn_flag")]
-    # Training reads the signals many times: write them once to the
+    # Training reads the signals many times: write them once to the shared
     # checkpoint folder, which also cuts their lineage.
+    shared_dir(signals.sparkSession)
     signals = signals.checkpoint(eager=True)
     labelled = signals.filter(F.col("churn_flag").isNotNull()).withColumn(
         "label", F.col("churn_flag").cast("double")

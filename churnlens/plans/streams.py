@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.sources.schemas import SCHEMAS
 from churnlens.sources.tables import table_path
 from churnlens.sources.workspace import job_dir
-from churnlens.streaming import aggregates, upsert
+from churnlens.streaming import aggregates, upsert, versions
 from churnlens.streaming.sources import file_stream
 
 
@@ -27,7 +27,7 @@ def _run_complete(
     stream = file_stream(spark, table_path(base_dir, table), SCHEMAS[table], max_files_per_trigger=max_files)
     query = aggregates.start_complete(build(stream), out, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return versions.read_latest(spark, out)
 
 
 def usage_daily_stream(

@@ -154,6 +154,7 @@ LOADERS = {
 }
 
 
-def write_typed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a typed table as Parquet; every column is parsed on the way."""
+def write_typed(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a typed table as Parquet to a new folder; every column is
+    parsed on the way.  An existing folder is an error, never replaced."""
     df.write.mode(mode).parquet(path)

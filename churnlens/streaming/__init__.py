@@ -7,7 +7,7 @@ from churnlens.streaming.aggregates import (
     ticket_daily,
     usage_daily,
 )
-from churnlens.streaming.sources import file_stream, overwrite_each_batch
+from churnlens.streaming.sources import file_stream, versioned_each_batch
 from churnlens.streaming.upsert import merge_batch, read_summary, start_usage_summary
 
 __all__ = [
@@ -15,10 +15,10 @@ __all__ = [
     "file_stream",
     "merge_batch",
     "on_time_usage",
-    "overwrite_each_batch",
     "read_summary",
     "start_complete",
     "start_usage_summary",
     "ticket_daily",
     "usage_daily",
+    "versioned_each_batch",
 ]

@@ -8,6 +8,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnlens.streaming.versions import write_version
+
 _GLOB_CHARS = re.compile(r"([\[\]{}*?\\])")
 
 
@@ -44,16 +46,15 @@ def file_stream(
     return reader.load(_as_glob(path) if is_file else path)
 
 
-def overwrite_each_batch(path: str):
-    """A ``foreachBatch`` function that replaces the table at ``path`` with
-    the batch's rows.
+def versioned_each_batch(table: str):
+    """A ``foreachBatch`` function that commits each batch's rows as a new
+    version of the table at ``table`` (see :mod:`churnlens.streaming.versions`).
 
     Used with complete output mode, where every batch carries the whole
-    result: a replayed batch writes the same rows again, so the table is
-    right after a restart.
+    result: a replayed batch that was already committed is skipped, so the
+    table is right after a restart and nothing is ever overwritten.
     """
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch.sparkSession, table, batch_id, batch)
 
     return write

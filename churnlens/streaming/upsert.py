@@ -3,28 +3,24 @@
 Each micro-batch of new usage rows is merged into the summary by
 ``subscription_id``.  Copies of a usage row are dropped by the stream's
 own de-duplication state, so a ``usage_id`` seen in any earlier batch adds
-nothing.  The summary is stored as one snapshot folder per applied batch
-plus a marker per applied batch id:
-
-    <table>/snapshots/batch=<id>/   the summary after batch <id>
-    <table>/applied/batch=<id>/     written last; the batch is committed
-
-A replayed batch whose marker exists is skipped; one that failed before
-its marker is rewritten whole.  Readers take the snapshot of the highest
-committed batch.  Distinct features are kept as a sorted array per
+nothing.  The summary after each batch is committed as a new version of
+the table (:mod:`churnlens.streaming.versions`), so the applied batch ids
+are recorded, a replayed batch that was committed is skipped, and one that
+failed before its commit is written again as a new attempt.  Readers take
+the highest committed version.  Distinct features are kept as a sorted array per
 subscription (bounded by the feature vocabulary) so that later batches can
 union them.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.streaming import versions
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("subscription_id", T.LongType()),
@@ -36,33 +32,15 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
     """Ids of the batches applied to the summary at ``table``."""
-    fs, root = _hadoop_fs(spark, os.path.join(table, "applied"))
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(versions.committed(spark, table))
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
     """The summary as of the last committed batch, in its public shape:
     ``subscription_id, total_usage, unique_features, errors, last_usage_date``."""
-    done = committed_batches(spark, table)
-    if done:
-        stored = spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(table, "snapshots", f"batch={done[-1]}"))
-    else:
-        stored = spark.createDataFrame([], SUMMARY_SCHEMA)
+    stored = versions.read_latest(spark, table, SUMMARY_SCHEMA)
     return stored.select(
         "subscription_id",
         "total_usage",
@@ -91,12 +69,12 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int)
 
     Returns False, changing nothing, when the batch was already applied.
     """
-    done = committed_batches(spark, table)
+    done = versions.committed(spark, table)
     if batch_id in done:
         return False
     previous = [b for b in done if b < batch_id]
     if previous:
-        old = spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(table, "snapshots", f"batch={previous[-1]}"))
+        old = spark.read.schema(SUMMARY_SCHEMA).parquet(done[max(previous)])
     else:
         old = spark.createDataFrame([], SUMMARY_SCHEMA)
     new = _batch_summary(rows)
@@ -115,11 +93,7 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int)
         ).alias("features"),
         F.greatest(F.col("old.last_usage_date"), F.col("new.last_usage_date")).alias("last_usage_date"),
     )
-    merged.write.mode("overwrite").parquet(os.path.join(table, "snapshots", f"batch={batch_id}"))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-        os.path.join(table, "applied", f"batch={batch_id}")
-    )
-    return True
+    return versions.write_version(spark, table, batch_id, merged)
 
 
 def start_usage_summary(

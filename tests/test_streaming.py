@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlens.plans import reference_sql
 from churnlens.sources.schemas import SCHEMAS
-from churnlens.streaming import aggregates, upsert
+from churnlens.streaming import aggregates, upsert, versions
 from churnlens.streaming.sources import file_stream
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -66,7 +66,7 @@ def test_stream_with_restart_matches_batch(spark, tmp_path, name):
     # More files arrive; the restarted query resumes from its checkpoint.
     _publish(files[2:], source)
     run(3)
-    got = spark.read.parquet(out)
+    got = versions.read_latest(spark, out)
     want_cols, want_rows = duckdb_rows(folder, reference_sql(name))
     assert_same_rows(got.columns, [tuple(r) for r in got.collect()], want_cols, want_rows)
 
@@ -129,3 +129,17 @@ def test_late_rows_are_dropped_by_their_own_dates(spark):
     )
     kept = [r.usage_id for r in aggregates.on_time_usage(data).collect()]
     assert kept == [1]
+
+
+def test_versions_skip_committed_batches_and_ignore_dead_attempts(spark, tmp_path):
+    table = str(tmp_path / "t")
+    one = spark.createDataFrame([(1,)], "x long")
+    two = spark.createDataFrame([(2,)], "x long")
+    assert versions.write_version(spark, table, 0, one) is True
+    assert versions.write_version(spark, table, 0, two) is False
+    assert [r.x for r in versions.read_latest(spark, table).collect()] == [1]
+    # An attempt that died before its commit marker leaves only data behind.
+    two.write.parquet(os.path.join(table, "data", "batch=1", "attempt=dead"))
+    assert sorted(versions.committed(spark, table)) == [0]
+    assert versions.write_version(spark, table, 1, two) is True
+    assert [r.x for r in versions.read_latest(spark, table).collect()] == [2]
