@@ -7,9 +7,12 @@ nothing.  The summary after each batch is committed as a new version of
 the table (:mod:`churnlens.streaming.versions`), so the applied batch ids
 are recorded, a replayed batch that was committed is skipped, and one that
 failed before its commit is written again as a new attempt.  Readers take
-the highest committed version.  Distinct features are kept as a sorted array per
-subscription (bounded by the feature vocabulary) so that later batches can
-union them.
+the highest committed version.
+
+The stored table is keyed by (subscription, feature name): sums and the
+latest date per pair.  Later batches add to their pairs, and the published
+summary groups the pairs by subscription, so the distinct feature count is
+a count of pairs -- no sets are collected.
 """
 
 from __future__ import annotations
@@ -21,15 +24,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.streaming import versions
 
-SUMMARY_SCHEMA = T.StructType(
+PAIR_SCHEMA = T.StructType(
     [
         T.StructField("subscription_id", T.LongType()),
+        T.StructField("feature_name", T.StringType()),
         T.StructField("total_usage", T.LongType()),
         T.StructField("errors", T.LongType()),
-        T.StructField("features", T.ArrayType(T.StringType())),
         T.StructField("last_usage_date", T.DateType()),
     ]
 )
+"""The stored table: one row per subscription and feature name (NULL a
+name of its own)."""
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
@@ -40,21 +45,19 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
     """The summary as of the last committed batch, in its public shape:
     ``subscription_id, total_usage, unique_features, errors, last_usage_date``."""
-    stored = versions.read_latest(spark, table, SUMMARY_SCHEMA)
-    return stored.select(
-        "subscription_id",
-        "total_usage",
-        F.size("features").cast("long").alias("unique_features"),
-        "errors",
-        "last_usage_date",
+    pairs = versions.read_latest(spark, table, PAIR_SCHEMA)
+    return pairs.groupBy("subscription_id").agg(
+        F.sum("total_usage").cast("long").alias("total_usage"),
+        F.count("feature_name").alias("unique_features"),
+        F.sum("errors").cast("long").alias("errors"),
+        F.max("last_usage_date").alias("last_usage_date"),
     )
 
 
-def _batch_summary(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("subscription_id").agg(
+def _batch_pairs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("subscription_id", "feature_name").agg(
         F.sum("usage_count").alias("total_usage"),
         F.sum("error_count").alias("errors"),
-        F.array_sort(F.collect_set("feature_name")).alias("features"),
         F.max("usage_date").alias("last_usage_date"),
     )
 
@@ -74,23 +77,20 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int)
         return False
     previous = [b for b in done if b < batch_id]
     if previous:
-        old = spark.read.schema(SUMMARY_SCHEMA).parquet(done[max(previous)])
+        old = spark.read.schema(PAIR_SCHEMA).parquet(done[max(previous)])
     else:
-        old = spark.createDataFrame([], SUMMARY_SCHEMA)
-    new = _batch_summary(rows)
-    key = F.coalesce(F.col("old.subscription_id"), F.col("new.subscription_id"))
-    merged = old.alias("old").join(
-        new.alias("new"), F.col("old.subscription_id").eqNullSafe(F.col("new.subscription_id")), "full_outer"
-    ).select(
-        key.alias("subscription_id"),
+        old = spark.createDataFrame([], PAIR_SCHEMA)
+    new = _batch_pairs(rows)
+    same = F.col("old.subscription_id").eqNullSafe(F.col("new.subscription_id")) & F.col(
+        "old.feature_name"
+    ).eqNullSafe(F.col("new.feature_name"))
+    # Matched pairs have equal keys on both sides; an unmatched pair has
+    # NULLs on the other side, so coalescing picks its own keys.
+    merged = old.alias("old").join(new.alias("new"), same, "full_outer").select(
+        F.coalesce(F.col("old.subscription_id"), F.col("new.subscription_id")).alias("subscription_id"),
+        F.coalesce(F.col("old.feature_name"), F.col("new.feature_name")).alias("feature_name"),
         _add("total_usage", "total_usage").cast("long").alias("total_usage"),
         _add("errors", "errors").cast("long").alias("errors"),
-        F.array_sort(
-            F.array_union(
-                F.coalesce(F.col("old.features"), F.array().cast("array<string>")),
-                F.coalesce(F.col("new.features"), F.array().cast("array<string>")),
-            )
-        ).alias("features"),
         F.greatest(F.col("old.last_usage_date"), F.col("new.last_usage_date")).alias("last_usage_date"),
     )
     return versions.write_version(spark, table, batch_id, merged)
