@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF
+from churnlens.operators.joins import skew_split_join
 from churnlens.sources.tables import Tables
 
 PARENTS = (
@@ -40,7 +41,7 @@ def orphan_rows(tables: Tables) -> DataFrame:
     for child, row_id, key, parent, parent_key in PARENTS:
         missing = _missing_keys(t[child], key, t[parent], parent_key).select(key)
         # NULL keys never match in a join, so they are taken separately.
-        orphans = t[child].join(missing.filter(F.col(key).isNotNull()), key, "left_semi").unionByName(
+        orphans = skew_split_join(t[child], missing.filter(F.col(key).isNotNull()), key, "left_semi").unionByName(
             t[child].filter(F.col(key).isNull())
         )
         part = (
