@@ -9,6 +9,11 @@ are recorded, a replayed batch that was committed is skipped, and one that
 failed before its commit is written again as a new attempt.  Readers take
 the highest committed version.
 
+The table is split into hash buckets of ``subscription_id``.  A batch
+reads and rewrites only the buckets its rows fall in; every other bucket's
+folder is carried into the new version unchanged, so the cost of a batch
+grows with the batch, not with the whole summary.
+
 The stored table is keyed by (subscription, feature name): sums and the
 latest date per pair.  Later batches add to their pairs, and the published
 summary groups the pairs by subscription, so the distinct feature count is
@@ -67,7 +72,11 @@ def _add(a: str, b: str):
     return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(left + right)
 
 
-def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> bool:
+BUCKETS = 64
+"""Hash buckets of the summary; size them so one bucket is a few hundred MB."""
+
+
+def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int, buckets: int = BUCKETS) -> bool:
     """Merge one batch of distinct new usage rows into the summary.
 
     Returns False, changing nothing, when the batch was already applied.
@@ -76,24 +85,28 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int)
     if batch_id in done:
         return False
     previous = [b for b in done if b < batch_id]
-    if previous:
-        old = spark.read.schema(PAIR_SCHEMA).parquet(done[max(previous)])
-    else:
-        old = spark.createDataFrame([], PAIR_SCHEMA)
-    new = _batch_pairs(rows)
-    same = F.col("old.subscription_id").eqNullSafe(F.col("new.subscription_id")) & F.col(
-        "old.feature_name"
-    ).eqNullSafe(F.col("new.feature_name"))
-    # Matched pairs have equal keys on both sides; an unmatched pair has
-    # NULLs on the other side, so coalescing picks its own keys.
-    merged = old.alias("old").join(new.alias("new"), same, "full_outer").select(
-        F.coalesce(F.col("old.subscription_id"), F.col("new.subscription_id")).alias("subscription_id"),
-        F.coalesce(F.col("old.feature_name"), F.col("new.feature_name")).alias("feature_name"),
-        _add("total_usage", "total_usage").cast("long").alias("total_usage"),
-        _add("errors", "errors").cast("long").alias("errors"),
-        F.greatest(F.col("old.last_usage_date"), F.col("new.last_usage_date")).alias("last_usage_date"),
-    )
-    return versions.write_version(spark, table, batch_id, merged)
+    carried = versions.version_paths(spark, done[max(previous)]) if previous else {}
+    new = _batch_pairs(rows).withColumn("bucket", versions.bucket_of("subscription_id", buckets)).persist()
+    try:
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
+        old = versions.read_paths(spark, [carried[b] for b in touched if b in carried], PAIR_SCHEMA)
+        same = F.col("old.subscription_id").eqNullSafe(F.col("new.subscription_id")) & F.col(
+            "old.feature_name"
+        ).eqNullSafe(F.col("new.feature_name"))
+        # Matched pairs have equal keys on both sides; an unmatched pair has
+        # NULLs on the other side, so coalescing picks its own keys.
+        merged = old.alias("old").join(new.drop("bucket").alias("new"), same, "full_outer").select(
+            F.coalesce(F.col("old.subscription_id"), F.col("new.subscription_id")).alias("subscription_id"),
+            F.coalesce(F.col("old.feature_name"), F.col("new.feature_name")).alias("feature_name"),
+            _add("total_usage", "total_usage").cast("long").alias("total_usage"),
+            _add("errors", "errors").cast("long").alias("errors"),
+            F.greatest(F.col("old.last_usage_date"), F.col("new.last_usage_date")).alias("last_usage_date"),
+        )
+        merged = merged.withColumn("bucket", versions.bucket_of("subscription_id", buckets))
+        return versions.write_bucketed_version(spark, table, batch_id, merged, "bucket", touched, carried)
+    finally:
+        new.unpersist()
 
 
 def start_usage_summary(

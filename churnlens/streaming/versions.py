@@ -5,6 +5,12 @@ A micro-batch writes its rows to a new folder and then a commit marker:
     <table>/data/batch=<id>/attempt=<uuid>/      the rows of one attempt
     <table>/commits/batch=<id>/attempt=<uuid>/   written last; _SUCCESS commits it
 
+The marker lists the data folders that make up the version.  A full
+version lists its own folder; a bucketed version lists, per bucket, the
+folder holding that bucket's current rows, so a batch that touches few
+buckets rewrites only those and carries the others over from the previous
+version.
+
 Nothing is ever overwritten or removed.  A batch that already has a
 committed attempt is skipped when replayed, and an attempt that died
 before its marker is simply ignored.  Readers take the committed attempt of
@@ -17,8 +23,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MARKER_SCHEMA = "batch_id long, bucket int, path string"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,38 +48,91 @@ def _has_success(spark: SparkSession, path: str) -> bool:
 
 
 def committed(spark: SparkSession, table: str) -> dict[int, str]:
-    """Committed batch ids with the data folder of their committed attempt."""
+    """Committed batch ids with the commit marker folder of their attempt."""
     out: dict[int, str] = {}
     for batch in _children(spark, os.path.join(table, "commits")):
         if not batch.startswith("batch="):
             continue
         batch_id = int(batch.split("=", 1)[1])
         for attempt in _children(spark, os.path.join(table, "commits", batch)):
-            if _has_success(spark, os.path.join(table, "commits", batch, attempt)):
-                out[batch_id] = os.path.join(table, "data", batch, attempt)
+            marker = os.path.join(table, "commits", batch, attempt)
+            if _has_success(spark, marker):
+                out[batch_id] = marker
                 break
     return out
 
 
+def version_paths(spark: SparkSession, marker: str) -> dict[int, str]:
+    """The data folders of one committed version, by bucket (-1 for a full
+    version).  The marker holds one row per bucket, so this is small."""
+    rows = spark.read.schema(MARKER_SCHEMA).parquet(marker).select("bucket", "path").collect()
+    return {int(r.bucket): r.path for r in rows}
+
+
+def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, paths: dict[int, str]) -> None:
+    marker = spark.createDataFrame([(batch_id, b, p) for b, p in sorted(paths.items())], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(
+        os.path.join(table, "commits", f"batch={batch_id}", attempt)
+    )
+
+
 def write_version(spark: SparkSession, table: str, batch_id: int, rows: DataFrame) -> bool:
-    """Write ``rows`` as the version of ``batch_id``; False, writing nothing,
-    when that batch is already committed."""
+    """Write ``rows`` as the whole version of ``batch_id``; False, writing
+    nothing, when that batch is already committed."""
+    if batch_id in committed(spark, table):
+        return False
+    attempt = f"attempt={uuid.uuid4().hex}"
+    data = os.path.join(table, "data", f"batch={batch_id}", attempt)
+    rows.write.mode("errorifexists").parquet(data)
+    _commit(spark, table, batch_id, attempt, {-1: data})
+    return True
+
+
+def write_bucketed_version(
+    spark: SparkSession,
+    table: str,
+    batch_id: int,
+    rows: DataFrame,
+    bucket_col: str,
+    touched: list[int],
+    carried: dict[int, str],
+) -> bool:
+    """Write the rows of the ``touched`` buckets as the new version of
+    ``batch_id`` and carry every other bucket's folder over from
+    ``carried``.  ``rows`` holds the full new contents of the touched
+    buckets, with their bucket number in ``bucket_col``."""
     if batch_id in committed(spark, table):
         return False
     attempt = f"attempt={uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(os.path.join(table, "data", f"batch={batch_id}", attempt))
-    marker = spark.createDataFrame([(batch_id,)], "batch_id long")
-    marker.write.mode("errorifexists").parquet(os.path.join(table, "commits", f"batch={batch_id}", attempt))
+    data = os.path.join(table, "data", f"batch={batch_id}", attempt)
+    rows.write.mode("errorifexists").partitionBy(bucket_col).parquet(data)
+    paths = {b: p for b, p in carried.items() if b not in set(touched)}
+    fs_paths = set(_children(spark, data))
+    for b in touched:
+        folder = f"{bucket_col}={b}"
+        if folder in fs_paths:
+            paths[b] = os.path.join(data, folder)
+    _commit(spark, table, batch_id, attempt, paths)
     return True
 
 
-def latest(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """The highest committed batch id and its data folder."""
+def latest(spark: SparkSession, table: str) -> tuple[int, dict[int, str]] | None:
+    """The highest committed batch id and its data folders by bucket."""
     done = committed(spark, table)
     if not done:
         return None
     batch_id = max(done)
-    return batch_id, done[batch_id]
+    return batch_id, version_paths(spark, done[batch_id])
+
+
+def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType | None) -> DataFrame:
+    """Read the given data folders as one table."""
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError("no data folders to read")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
 
 
 def read_latest(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -81,5 +143,9 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType | None = N
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(found[1])
+    return read_paths(spark, list(found[1].values()), schema)
+
+
+def bucket_of(col: str, buckets: int):
+    """The bucket number of a key column: a hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")

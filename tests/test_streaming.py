@@ -143,3 +143,28 @@ def test_versions_skip_committed_batches_and_ignore_dead_attempts(spark, tmp_pat
     assert sorted(versions.committed(spark, table)) == [0]
     assert versions.write_version(spark, table, 1, two) is True
     assert [r.x for r in versions.read_latest(spark, table).collect()] == [2]
+
+
+def test_summary_batches_rewrite_only_touched_buckets(spark, tmp_path):
+    import datetime as dt
+
+    table = str(tmp_path / "summary")
+    # Made-up usage rows: 200 subscriptions, then one more row for one of them.
+    first = spark.createDataFrame(
+        [(i, i, dt.date(2024, 1, 1), f"f{i % 3}", 1, 0) for i in range(200)],
+        "usage_id long, subscription_id long, usage_date date, feature_name string, usage_count long, error_count long",
+    )
+    second = spark.createDataFrame(
+        [(1000, 7, dt.date(2024, 2, 1), "f9", 5, 1)],
+        "usage_id long, subscription_id long, usage_date date, feature_name string, usage_count long, error_count long",
+    )
+    assert upsert.merge_batch(spark, table, first, 0, buckets=16)
+    assert upsert.merge_batch(spark, table, second, 1, buckets=16)
+    paths = versions.latest(spark, table)[1]
+    assert len(paths) == 16
+    rewritten = [p for p in paths.values() if "batch=1" in p]
+    assert len(rewritten) == 1
+    got = {r.subscription_id: r for r in upsert.read_summary(spark, table).collect()}
+    assert len(got) == 200
+    assert (got[7].total_usage, got[7].unique_features, got[7].errors, got[7].last_usage_date) == (6, 2, 1, dt.date(2024, 2, 1))
+    assert (got[8].total_usage, got[8].unique_features) == (1, 1)
