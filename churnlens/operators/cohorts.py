@@ -36,14 +36,13 @@ def _event_weights(events: DataFrame) -> DataFrame:
     return events.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_events"))
 
 
+def _sizes(accounts: DataFrame) -> DataFrame:
+    return _cohort_accounts(accounts).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+
+
 def cohort_sizes(accounts: DataFrame) -> DataFrame:
     """Account rows per signup month, ascending."""
-    return (
-        _cohort_accounts(accounts)
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
-        .orderBy("cohort_month")
-    )
+    return _sizes(accounts).orderBy("cohort_month")
 
 
 def events_by_churn_month(events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -219,7 +218,7 @@ def cohort_activity_matrix(
         .groupBy("cohort_month", "month")
         .agg(F.count_distinct("account_id").alias("active_accounts"))
     )
-    sizes = cohort_sizes(accounts).filter(F.col("cohort_month") <= last)
+    sizes = _sizes(accounts).filter(F.col("cohort_month") <= last)
     grid = sizes.select(
         "cohort_month",
         "cohort_size",
