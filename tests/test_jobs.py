@@ -43,3 +43,32 @@ def test_stream_job_resumes_with_its_run_id(spark):
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
     total = again.agg(F.sum("tickets")).collect()[0][0]
     assert total == load_table(spark, folder, "support_tickets").count()
+
+
+def test_dashboard_refresh_holds_every_dataset(spark):
+    import json
+
+    from churnlens.plans import churn, cohorts, dashboard, revenue, signals
+
+    folder = data_dir("sf0.01")
+    rows: dict = {}
+    for r in dashboard.dashboard_refresh(spark, folder).collect():
+        rows.setdefault(r.dataset, []).append(json.loads(r.row))
+    assert len(rows) == 23
+    singles = {
+        "churn_reasons": churn.churn_reasons,
+        "churn_by_plan": churn.churn_by_plan,
+        "monthly_churn": churn.monthly_churn,
+        "days_to_churn_histogram": churn.days_to_churn_histogram,
+        "cohort_series": cohorts.cohort_series,
+        "target_checks": cohorts.target_checks,
+        "support_status_metrics": signals.support_status_metrics,
+        "satisfaction_histogram": signals.satisfaction_histogram,
+        "revenue_kpis": revenue.revenue_kpis,
+        "mrr_by_plan_status": revenue.mrr_by_plan_status,
+        "key_findings": dashboard.key_findings,
+    }
+    for name, job in singles.items():
+        want = sorted(json.dumps(json.loads(s), sort_keys=True) for s in job(spark, folder).toJSON().collect())
+        got = sorted(json.dumps(r, sort_keys=True) for r in rows[name])
+        assert got == want, name

@@ -118,7 +118,7 @@ def test_escalation_alerts_follow_the_rules(spark):
     from churnlens.operators.alerts import escalation_alerts
 
     ts = dt.datetime
-    # Made-up tickets of four accounts.
+    # Made-up tickets of five accounts.
     tickets = spark.createDataFrame(
         [
             (1, ts(2024, 12, 1), None, None, True),  # open recent escalation
@@ -138,3 +138,20 @@ def test_escalation_alerts_follow_the_rules(spark):
     assert set(got) == {1, 2}
     assert got[1].priority == "high" and got[1].reason == "open escalation"
     assert got[2].reason == "low satisfaction"
+
+
+def test_lifetime_value_by_plan_matches_its_accounts(spark):
+    folder = data_dir("sf0.01")
+    per_account = models.lifetime_value(spark, folder).collect()
+    by_plan = {r.plan_tier: r for r in models.lifetime_value_by_plan(spark, folder).collect()}
+    groups: dict = {}
+    for r in per_account:
+        groups.setdefault(r.plan_tier, []).append(r)
+    assert set(groups) == set(by_plan)
+    for plan, rows in groups.items():
+        got = by_plan[plan]
+        assert got.accounts == len(rows)
+        assert got.avg_realized_revenue == pytest.approx(sum(r.realized_revenue for r in rows) / len(rows))
+        assert got.avg_expected_lifetime_value == pytest.approx(
+            sum(r.expected_lifetime_value for r in rows) / len(rows)
+        )
