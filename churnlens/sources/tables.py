@@ -37,12 +37,30 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base_dir, f"{name}.{fmt}")
 
 
-def load_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Load one named table of the data set in ``base_dir``."""
-    return loaders.LOADERS[name](spark, table_path(base_dir, name, fmt), fmt)
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
 
-def read_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Tables:
+def detect_format(spark: SparkSession, base_dir: str, name: str) -> str:
+    """``parquet`` when ``<name>.parquet`` exists in ``base_dir``, else ``csv``
+    when ``<name>.csv`` does; Parquet is preferred."""
+    if not _exists(spark, table_path(base_dir, name, "parquet")) and _exists(
+        spark, table_path(base_dir, name, "csv")
+    ):
+        return "csv"
+    return "parquet"
+
+
+def load_table(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Load one named table of the data set in ``base_dir``; the export may
+    be ``<name>.parquet`` or ``<name>.csv`` (a file or a folder of parts)."""
+    kind = fmt or detect_format(spark, base_dir, name)
+    return loaders.LOADERS[name](spark, table_path(base_dir, name, kind), kind)
+
+
+def read_tables(spark: SparkSession, base_dir: str, fmt: str | None = None) -> Tables:
     """Load all five tables of the data set in ``base_dir``.
 
     Nothing is read until an action runs; each query then scans only the

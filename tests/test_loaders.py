@@ -118,3 +118,17 @@ def test_parquet_binding_ignores_extra_and_reorders(spark, tmp_path):
     df = loaders.load_accounts(spark, path)
     assert df.columns == [f.name for f in schemas.ACCOUNTS.fields] + ["cohort_month"]
     assert df.count() == src.count()
+
+
+def test_jobs_read_a_folder_of_csv_exports(spark, tmp_path):
+    from churnlens.plans import churn as churn_jobs
+
+    folder = data_dir("sf0.001")
+    csv_dir = str(tmp_path / "csv_exports")
+    raw = spark.read.parquet(os.path.join(folder, "accounts.parquet"))
+    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(os.path.join(csv_dir, "accounts.csv"))
+    from_csv = churn_jobs.churn_by_plan(spark, csv_dir)
+    from_parquet = churn_jobs.churn_by_plan(spark, folder)
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
