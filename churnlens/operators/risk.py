@@ -178,3 +178,19 @@ def train_churn_risk(signals: DataFrame, reg_param: float = 0.01, max_iter: int
         vector_to_array("probability")[1].cast("double").alias("churn_risk"),
     )
     return RiskModel(scores=scores, auc=auc, train_accounts=int(sizes["train"]), test_accounts=int(sizes["test"]))
+
+
+def risk_by_segment(scores: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Mean churn risk next to the observed churn rate per plan tier and
+    referral source, to see whether the model is calibrated by segment.
+    Observed rates use the accounts with a known flag."""
+    joined = scores.join(accounts.select("account_id", "plan_tier", "referral_source", "churn_flag"), "account_id")
+    return (
+        joined.groupBy("plan_tier", "referral_source")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.avg("churn_risk").alias("mean_risk"),
+            F.avg(F.col("churn_flag").cast("double")).alias("observed_churn_rate"),
+        )
+        .orderBy(F.asc_nulls_last("plan_tier"), F.asc_nulls_last("referral_source"))
+    )

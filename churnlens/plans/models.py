@@ -39,6 +39,12 @@ def churn_risk_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "metric string, value double")
 
 
+def churn_risk_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean churn risk and observed churn rate per plan and referral source."""
+    model = fit_churn_risk(spark, base_dir)
+    return risk.risk_by_segment(model.scores, read_tables(spark, base_dir).accounts)
+
+
 def lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realised and expected lifetime value per account."""
     t = read_tables(spark, base_dir)
@@ -64,6 +70,7 @@ def risk_signal_columns(spark: SparkSession, base_dir: str) -> list[str]:
 
 
 __all__ = [
+    "churn_risk_by_segment",
     "churn_risk_quality",
     "churn_risk_scores",
     "escalation_alerts",

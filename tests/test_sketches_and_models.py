@@ -155,3 +155,15 @@ def test_lifetime_value_by_plan_matches_its_accounts(spark):
         assert got.avg_expected_lifetime_value == pytest.approx(
             sum(r.expected_lifetime_value for r in rows) / len(rows)
         )
+
+
+def test_risk_by_segment_is_calibrated_overall(spark):
+    folder = data_dir("sf0.01")
+    rows = models.churn_risk_by_segment(spark, folder).collect()
+    accounts = load_table(spark, folder, "accounts")
+    assert sum(r.accounts for r in rows) == accounts.count()
+    total = sum(r.accounts for r in rows)
+    mean_risk = sum(r.mean_risk * r.accounts for r in rows) / total
+    observed = accounts.agg(F.avg(F.col("churn_flag").cast("double"))).collect()[0][0]
+    # A regularised logistic fit keeps the mean score near the base rate.
+    assert abs(mean_risk - observed) < 0.05
