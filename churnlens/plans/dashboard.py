@@ -71,16 +71,23 @@ def header_kpis(
     )
 
 
-def key_findings_from(tables: Tables) -> DataFrame:
-    """The six headline findings of a loaded data set."""
+def key_findings_from(tables: Tables, parts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The six headline findings of a loaded data set; ``parts`` may carry
+    already planned inputs (churn_reasons, monthly_churn, cohort_retention,
+    churn_by_referral, churn_by_country, support_vs_churn) to share."""
     accounts, events = tables.accounts, tables.churn_events
+    got = dict(parts or {})
+
+    def part(name: str, build) -> DataFrame:
+        return got[name] if name in got else build()
+
     return findings.key_findings(
-        churn.churn_reasons(events),
-        churn.monthly_churn(events),
-        cohorts.cohort_retention(accounts, events),
-        churn.churn_by_referral(accounts),
-        churn.churn_by_country(accounts),
-        signals.support_vs_churn(accounts, tables.support_tickets),
+        part("churn_reasons", lambda: churn.churn_reasons(events)),
+        part("monthly_churn", lambda: churn.monthly_churn(events)),
+        part("cohort_retention", lambda: cohorts.cohort_retention(accounts, events)),
+        part("churn_by_referral", lambda: churn.churn_by_referral(accounts)),
+        part("churn_by_country", lambda: churn.churn_by_country(accounts)),
+        part("support_vs_churn", lambda: signals.support_vs_churn(accounts, tables.support_tickets)),
     )
 
 
@@ -132,17 +139,34 @@ def dashboard_datasets(tables: Tables) -> dict[str, DataFrame]:
     rev = revenue.revenue_by_status(s)
     fvc = signals.feature_vs_churn(s, u)
     svc = signals.support_vs_churn(a, t)
+    # One aggregate over accounts serves the three segment charts.
+    segments = churn.churn_rate_all_dimensions(a)
+
+    def segment(dim: str) -> DataFrame:
+        return segments.filter(F.col("dimension") == dim).select(
+            F.col("value").alias(dim), "churned", "total", "churn_rate"
+        )
+
+    shared = {
+        "churn_reasons": churn.churn_reasons(e),
+        "monthly_churn": churn.monthly_churn(e),
+        "cohort_retention": retention,
+        "churn_by_plan": segment("plan_tier"),
+        "churn_by_country": segment("country"),
+        "churn_by_referral": segment("referral_source"),
+        "support_vs_churn": svc,
+    }
     return {
         "header_kpis": filters.header_kpis(a, s),
         "filter_options": filters.filter_options(a),
-        "churn_reasons": churn.churn_reasons(e),
-        "churn_by_plan": churn.churn_by_plan(a),
-        "monthly_churn": churn.monthly_churn(e),
+        "churn_reasons": shared["churn_reasons"],
+        "churn_by_plan": shared["churn_by_plan"],
+        "monthly_churn": shared["monthly_churn"],
         "days_to_churn_histogram": churn.days_to_churn_histogram(days),
         "median_days_to_churn": churn.median_days_to_churn(days),
         "reasons_by_plan_matrix": churn.reasons_by_plan_matrix(reasons_plan),
-        "churn_by_country": churn.churn_by_country(a),
-        "churn_by_referral": churn.churn_by_referral(a),
+        "churn_by_country": shared["churn_by_country"],
+        "churn_by_referral": shared["churn_by_referral"],
         "cohort_series": cohorts.cohort_series(retention, recent),
         "cohort_detail": cohorts.cohort_detail(retention),
         "target_checks": cohorts.target_checks(a, retention),
@@ -155,7 +179,7 @@ def dashboard_datasets(tables: Tables) -> dict[str, DataFrame]:
         "revenue_by_status": rev,
         "mrr_by_plan_status": revenue.mrr_by_plan_status(s, a),
         "subscription_survival_curve": subscription_survival_curve(s),
-        "key_findings": key_findings_from(tables),
+        "key_findings": key_findings_from(tables, shared),
     }
 
 
