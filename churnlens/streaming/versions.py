@@ -2,14 +2,15 @@
 
 A micro-batch writes its rows to a new folder and then a commit marker:
 
-    <table>/data/batch=<id>/attempt=<uuid>/      the rows of one attempt
-    <table>/commits/batch=<id>/attempt=<uuid>/   written last; _SUCCESS commits it
+    <table>/data/batch=<id>/attempt=<uuid>/        the rows of one attempt
+    <table>/commits/batch=<id>/attempt=<uuid>.json written last, by rename
 
-The marker lists the data folders that make up the version.  A full
-version lists its own folder; a bucketed version lists, per bucket, the
-folder holding that bucket's current rows, so a batch that touches few
-buckets rewrites only those and carries the others over from the previous
-version.
+The marker is a small JSON file listing the data folders that make up the
+version; it is written under a temporary name and renamed into place, so
+it either exists whole or not at all.  A full version lists its own
+folder; a bucketed version lists, per bucket, the folder holding that
+bucket's current rows, so a batch that touches few buckets rewrites only
+those and carries the others over from the previous version.
 
 Nothing is ever overwritten or removed.  A batch that already has a
 committed attempt is skipped when replayed, and an attempt that died
@@ -19,6 +20,7 @@ the highest batch id.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -26,8 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARKER_SCHEMA = "batch_id long, bucket int, path string"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,38 +42,45 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
 
 
-def _has_success(spark: SparkSession, path: str) -> bool:
-    fs, marker = _fs(spark, os.path.join(path, "_SUCCESS"))
-    return bool(fs.exists(marker))
-
-
 def committed(spark: SparkSession, table: str) -> dict[int, str]:
-    """Committed batch ids with the commit marker folder of their attempt."""
+    """Committed batch ids with the commit marker file of their attempt."""
     out: dict[int, str] = {}
     for batch in _children(spark, os.path.join(table, "commits")):
         if not batch.startswith("batch="):
             continue
-        batch_id = int(batch.split("=", 1)[1])
-        for attempt in _children(spark, os.path.join(table, "commits", batch)):
-            marker = os.path.join(table, "commits", batch, attempt)
-            if _has_success(spark, marker):
-                out[batch_id] = marker
-                break
+        fs, folder = _fs(spark, os.path.join(table, "commits", batch))
+        names = sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.isFile())
+        markers = [n for n in names if n.startswith("attempt=") and n.endswith(".json")]
+        if markers:
+            out[int(batch.split("=", 1)[1])] = os.path.join(table, "commits", batch, markers[0])
     return out
 
 
 def version_paths(spark: SparkSession, marker: str) -> dict[int, str]:
     """The data folders of one committed version, by bucket (-1 for a full
-    version).  The marker holds one row per bucket, so this is small."""
-    rows = spark.read.schema(MARKER_SCHEMA).parquet(marker).select("bucket", "path").collect()
-    return {int(r.bucket): r.path for r in rows}
+    version), read from its marker file on the driver (a few hundred bytes
+    per bucket)."""
+    fs, path = _fs(spark, marker)
+    stream = fs.open(path)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {int(b): p for b, p in json.loads(text)["paths"].items()}
 
 
 def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, paths: dict[int, str]) -> None:
-    marker = spark.createDataFrame([(batch_id, b, p) for b, p in sorted(paths.items())], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").parquet(
-        os.path.join(table, "commits", f"batch={batch_id}", attempt)
-    )
+    body = json.dumps({"batch_id": batch_id, "paths": {str(b): p for b, p in sorted(paths.items())}})
+    final = os.path.join(table, "commits", f"batch={batch_id}", f"{attempt}.json")
+    fs, tmp = _fs(spark, final + ".tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(body.encode("utf-8")))
+    finally:
+        out.close()
+    _, target = _fs(spark, final)
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not commit {final}")
 
 
 def write_version(spark: SparkSession, table: str, batch_id: int, rows: DataFrame) -> bool:
