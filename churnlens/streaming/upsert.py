@@ -103,7 +103,10 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int,
             _add("errors", "errors").cast("long").alias("errors"),
             F.greatest(F.col("old.last_usage_date"), F.col("new.last_usage_date")).alias("last_usage_date"),
         )
-        merged = merged.withColumn("bucket", versions.bucket_of("subscription_id", buckets))
+        # One writer per bucket keeps each bucket of a version to one file.
+        merged = merged.withColumn("bucket", versions.bucket_of("subscription_id", buckets)).repartition(
+            len(touched) or 1, "bucket"
+        )
         return versions.write_bucketed_version(spark, table, batch_id, merged, "bucket", touched, carried)
     finally:
         new.unpersist()
