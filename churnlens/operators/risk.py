@@ -161,6 +161,11 @@ def train_churn_risk(signals: DataFrame, reg_param: float = 0.01, max_iter: int
     held = holdout_flag()
     train = labelled.filter(~held)
     test = labelled.filter(held)
+    sizes = labelled.agg(F.count_if(~held).alias("train"), F.count_if(held).alias("test")).first()
+    if not sizes["train"]:
+        # Nothing to learn from: every account gets a NULL score.
+        scores = signals.select(F.col("account_id").cast("long"), F.lit(None).cast("double").alias("churn_risk"))
+        return RiskModel(scores=scores, auc=float("nan"), train_accounts=0, test_accounts=int(sizes["test"]))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="features"),
@@ -171,7 +176,6 @@ def train_churn_risk(signals: DataFrame, reg_param: float = 0.01, max_iter: int
     )
     model = pipeline.fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    sizes = labelled.agg(F.count_if(~held).alias("train"), F.count_if(held).alias("test")).first()
     auc = float(evaluator.evaluate(model.transform(test))) if sizes["test"] else float("nan")
     scores = model.transform(signals).select(
         F.col("account_id").cast("long"),
