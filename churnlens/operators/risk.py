@@ -23,7 +23,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF
@@ -198,3 +198,43 @@ def risk_by_segment(scores: DataFrame, accounts: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("plan_tier"), F.asc_nulls_last("referral_source"))
     )
+
+
+def risk_lift(scores: DataFrame, accounts: DataFrame, buckets: int = 10) -> DataFrame:
+    """Observed churn of held-out accounts by risk decile (1 = riskiest),
+    and its lift over the held-out churn rate.
+
+    The held-out accounts are the fold of the hashed split the model never
+    saw.  Decile edges come from one quantile sketch over their scores (a
+    scalar subquery), and each account is placed by counting the edges below
+    its score, so no window or sort spans the accounts.
+    """
+    held = scores.join(accounts.select("account_id", "churn_flag"), "account_id").filter(
+        holdout_flag() & F.col("churn_flag").isNotNull() & F.col("churn_risk").isNotNull()
+    )
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = held.agg(
+        F.percentile_approx("churn_risk", F.array(*[F.lit(p) for p in probs]), 10000).alias("edges")
+    ).scalar()
+    placed = held.withColumn("edges", edges)
+    below = sum(
+        (F.when(F.col("edges")[i] < F.col("churn_risk"), F.lit(1)).otherwise(F.lit(0)) for i in range(len(probs))),
+        F.lit(0),
+    )
+    decile = (F.lit(buckets) - below).cast("int")
+    per = placed.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum(F.col("churn_flag").cast("long")).alias("churned"),
+        F.avg("churn_risk").alias("mean_risk"),
+    )
+    # The windows span at most ``buckets`` rows.
+    everything = Window.partitionBy()
+    overall = F.sum("churned").over(everything) / F.sum("accounts").over(everything)
+    rate = F.col("churned") / F.col("accounts")
+    return per.select(
+        "decile",
+        "accounts",
+        "mean_risk",
+        rate.alias("observed_churn_rate"),
+        F.try_divide(rate, overall).alias("lift"),
+    ).orderBy("decile")

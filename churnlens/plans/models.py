@@ -45,6 +45,12 @@ def churn_risk_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.risk_by_segment(model.scores, read_tables(spark, base_dir).accounts)
 
 
+def churn_risk_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed churn of held-out accounts by risk decile, with lift."""
+    model = fit_churn_risk(spark, base_dir)
+    return risk.risk_lift(model.scores, read_tables(spark, base_dir).accounts)
+
+
 def lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realised and expected lifetime value per account."""
     t = read_tables(spark, base_dir)
@@ -71,6 +77,7 @@ def risk_signal_columns(spark: SparkSession, base_dir: str) -> list[str]:
 
 __all__ = [
     "churn_risk_by_segment",
+    "churn_risk_lift",
     "churn_risk_quality",
     "churn_risk_scores",
     "escalation_alerts",

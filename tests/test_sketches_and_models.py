@@ -167,3 +167,17 @@ def test_risk_by_segment_is_calibrated_overall(spark):
     observed = accounts.agg(F.avg(F.col("churn_flag").cast("double"))).collect()[0][0]
     # A regularised logistic fit keeps the mean score near the base rate.
     assert abs(mean_risk - observed) < 0.05
+
+
+def test_risk_lift_ranks_held_out_accounts(spark):
+    folder = data_dir("sf0.01")
+    rows = models.churn_risk_lift(spark, folder).collect()
+    model = models.fit_churn_risk(spark, folder)
+    assert sum(r.accounts for r in rows) == model.test_accounts
+    assert [r.decile for r in rows] == sorted(r.decile for r in rows)
+    assert all(1 <= r.decile <= 10 for r in rows)
+    by = {r.decile: r for r in rows}
+    # The riskiest decile churns more than the least risky one.
+    assert by[min(by)].observed_churn_rate > by[max(by)].observed_churn_rate
+    means = [by[d].mean_risk for d in sorted(by)]
+    assert all(a >= b for a, b in zip(means, means[1:]))
