@@ -216,7 +216,9 @@ def cohort_activity_matrix(
         active.join(cohorts, "account_id")
         .filter(F.col("month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "month")
-        .agg(F.count_distinct("account_id").alias("active_accounts"))
+        # Pairs are distinct and account ids are unique in accounts, so a
+        # row count is the distinct account count, without a second shuffle.
+        .agg(F.count(F.lit(1)).alias("active_accounts"))
     )
     sizes = _sizes(accounts).filter(F.col("cohort_month") <= last)
     grid = sizes.select(

@@ -131,7 +131,8 @@ def feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     using = (
         pairs.join(subs, "subscription_id")
         .groupBy("feature_name", "churn_flag")
-        .agg(F.count_distinct("subscription_id").alias("subscriptions_using"))
+        # Pairs are distinct and subscription ids unique in subscriptions.
+        .agg(F.count(F.lit(1)).alias("subscriptions_using"))
     )
     # At most two rows, one per flag value: a bounded broadcast.
     sizes = subs.groupBy("churn_flag").agg(F.count(F.lit(1)).alias("flag_subscriptions"))
@@ -162,7 +163,8 @@ def usage_monthly_by_status(usage: DataFrame, subscriptions: DataFrame) -> DataF
         .agg(
             F.sum("usage_count").alias("total_usage"),
             F.sum("error_count").alias("total_errors"),
-            F.count_distinct("subscription_id").alias("active_subscriptions"),
+            # One row per subscription and month reaches this aggregate.
+            F.count(F.lit(1)).alias("active_subscriptions"),
         )
         .orderBy(F.asc_nulls_last("month"), F.asc_nulls_last("churn_flag"))
     )
