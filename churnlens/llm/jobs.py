@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bytepairs, packing, passages, vectors, warc
+from churnlens.llm import bytepairs, lines, near_duplicates, packing, passages, quality, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,19 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     """Digests of every document's byte-level token ids and of what they decode to."""
     path = _vocabulary(tokenizers, "byte_bpe_50k.tiktoken")
     return bytepairs.digest_round_trip(_table(spark, folder, "documents"), path)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text, and whether to keep it."""
+    return quality.score_documents(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the group of near-duplicates that it belongs to."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without later copies of repeated runs of lines."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(documents)

@@ -36,7 +36,7 @@ DIGIT = 32
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, joined, and where each begins."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -91,7 +91,7 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            text, start, count, first, second = runs(*_bytes(batch.column("text")), width)
+            text, start, count, first, second = runs(*text_bytes(batch.column("text")), width)
             own = batch.select(["doc_id", "text_hash"]).take(pa.array(text))
             yield pa.record_batch(
                 [*own.columns, start.astype(np.int32), count.astype(np.int32), first.view(np.int64), second.view(np.int64)],
@@ -133,7 +133,7 @@ def _opened(keyed: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            data, offsets = _bytes(batch.column("text"))
+            data, offsets = text_bytes(batch.column("text"))
             lists = batch.column("runs")
             text = np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(lists)))
             start, count, first, single = lists.flatten().flatten()
