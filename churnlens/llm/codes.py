@@ -17,7 +17,7 @@ REMEMBERED = 1_000_000
 """Strings that a worker remembers of one kind before it starts afresh."""
 LONGEST = 64
 """Characters of the longest string that is remembered."""
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 
 class Remembered(dict):

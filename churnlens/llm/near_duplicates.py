@@ -9,13 +9,16 @@ the work does not grow with coordinates times shingles: a document of many
 shingles waits a shorter time until all coordinates are hit.
 
 Bands of coordinates bring similar documents together.  In each bucket one
-document is compared with the others, exactly; where that leaves documents of
-different groups in a bucket, more of them are compared, until each bucket is
-settled.  Links form the groups.
+document is compared with the others, exactly.  Where that leaves documents of
+different groups in a bucket, ``HUBS`` others are compared with those outside
+of their own group, again and again, until no further link turns up.  Each
+time takes work in proportion to the bucket, never to its square; buckets of
+up to ``HUBS + 1`` documents are compared in full.  Links form the groups.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +37,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 7
 """A pair of similarity 0.8 shares a band with a probability of 0.999."""
 COORDINATES = BANDS * ROWS
+HUBS = 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -177,30 +181,25 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     tested = kept(members.filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
     links = kept(_linked(tested, texts, similarity), "links")
     groups = components(links)
-    hubs = 8
-    while True:
+    for attempt in itertools.count():
         named = members.join(groups, members["id"] == groups["node"], "left").select(
             "bucket", "id", F.coalesce("component", "id").alias("group")
         )
-        open_buckets = named.groupBy("bucket").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")
-        ).filter((F.col("low") < F.col("high")) & (F.col("size") > hubs // 8 + 1))
+        open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
         open_members = kept(named.join(open_buckets.select("bucket"), "bucket"), "open_buckets")
-        if open_members.isEmpty():
-            break
-        order = Window.partitionBy("bucket").orderBy("id")
-        chosen = open_members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= hubs)
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(attempt)))
+        chosen = open_members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= HUBS)
         chosen = chosen.select("bucket", F.col("id").alias("hub"), F.col("group").alias("hub_group"))
         pairs = (
             open_members.join(chosen, "bucket").filter("group != hub_group")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         )
         fresh = kept(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.unionByName(fresh)
         found = kept(_linked(fresh, texts, similarity), "links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = components(links)
-        hubs *= 8
+        if found.isEmpty():
+            break
+        tested = tested.unionByName(fresh)
+        links = links.unionByName(found)
+        groups = components(links)
     named = first.join(groups, first["id"] == groups["node"], "left").select("copy", F.coalesce("component", "id").alias("group_id"))
     return all_signed.select("doc_id", "copy").join(named, "copy").select("doc_id", "group_id")

@@ -118,7 +118,7 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(score, -50, 50)))
 
 
-def fitted(rows: np.ndarray, good: np.ndarray, ridge: float = 1e-6, rounds: int = 8) -> Scorer:
+def fitted(rows: np.ndarray, good: np.ndarray, ridge: float = 1e-5, rounds: int = 8) -> Scorer:
     """Logistic regression on feature shares, with probabilities as labels."""
     rows = np.column_stack([rows, np.ones(len(rows))]).astype(float)
     weights = np.zeros(rows.shape[1])
