@@ -46,11 +46,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Runs of windows that share their first digit: the text's number, the
-    first window's start in it, how many windows, first and second digit."""
+    first window's start in it, how many windows, where the first digit lies in
+    the first window, first and second digit."""
     digit = min(DIGIT, width)
     inside = width - digit + 1  # first digits to choose from in a window
     if len(data) < width:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     hashes = RollingHashes(data)
     digits = hashes.every(digit)
     least = (digits & ~_LOW) | np.arange(len(digits), dtype=np.uint64)  # of equal ones, the leftmost
@@ -66,8 +67,9 @@ def runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray,
     first = np.flatnonzero(new)
     end = np.append(first[1:], len(at))
     first, end = first[within[first]], end[within[first]]
-    place = (at[first] - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return text[first], first - offsets[text[first]], end - first, digits[at[first]], hashes.of(first, end + width - 1) ^ place
+    place = at[first] - first
+    second = hashes.of(first, end + width - 1) ^ place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return text[first], first - offsets[text[first]], end - first, place, digits[at[first]], second
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +80,11 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], reach[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``documents`` with a hash that tells rows of one ``doc_id`` apart."""
+    return documents.withColumn("text_hash", F.xxhash64("text"))
+
+
 def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """Spans of bytes that lie in a repeated string of ``width`` bytes:
     ``doc_id, text_hash, begin, end``, not merged.
@@ -87,19 +94,19 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     the same ``doc_id`` apart.
     """
     spark = documents.sparkSession
-    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    keyed = _keyed(documents)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            text, start, count, first, second = runs(*text_bytes(batch.column("text")), width)
+            text, start, *numbers, first, second = runs(*text_bytes(batch.column("text")), width)
             own = batch.select(["doc_id", "text_hash"]).take(pa.array(text))
             yield pa.record_batch(
-                [*own.columns, start.astype(np.int32), count.astype(np.int32), first.view(np.int64), second.view(np.int64)],
-                ["doc_id", "text_hash", "start", "count", "first", "second"],
+                [*own.columns, *(x.astype(np.int32) for x in (start, *numbers)), first.view(np.int64), second.view(np.int64)],
+                ["doc_id", "text_hash", "start", "count", "place", "first", "second"],
             )
 
-    rows = keyed.mapInArrow(
-        found, "doc_id bigint, text_hash bigint, start int, count int, first bigint, second bigint"
+    rows = keyed.select("doc_id", "text_hash", "text").mapInArrow(
+        found, "doc_id bigint, text_hash bigint, start int, count int, place int, first bigint, second bigint"
     )
     groups = rows.groupBy("first").agg(
         F.count("*").alias("n"), F.min("second").alias("least"), F.max("second").alias("most")
@@ -114,12 +121,15 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     span = ["doc_id", "text_hash", F.col("start").alias("begin"), run_end]
     open_runs = live.filter("not settled")
     kinds = open_runs.groupBy("first", "second").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "count")).alias("run")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "count", "place")).alias("run")
     )
     copied = open_runs.join(kinds.filter("n > 1").select("first", "second"), ["first", "second"])
     windows = _opened(keyed, kinds.select("run.*", "first", (F.col("n") == 1).alias("single")), width)
-    equal = F.count("*").over(Window.partitionBy("first", "last"))
-    matched = windows.withColumn("equal", equal).filter("single and equal > 1")
+    # Equal windows hold the first digit at the same place; neighbours that
+    # travel together compress well.
+    together = windows.repartition("first", "part")
+    equal = F.count("*").over(Window.partitionBy("first", "part", "last"))
+    matched = together.withColumn("equal", equal).filter("single and equal > 1")
     return (
         live.filter("settled").select(*span)
         .unionByName(copied.select(*span))
@@ -128,29 +138,36 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def _opened(keyed: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """The windows of the ``chosen`` runs one by one, with their last digit."""
-    lists = chosen.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count", "first", "single")).alias("runs"))
+    """The windows of the ``chosen`` runs one by one, with their last digit.
+
+    The texts are joined just as for the removal, so both use one shuffle.
+    """
+    lists = chosen.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count", "place", "first", "single")).alias("runs")
+    )
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
+            batch = batch.filter(pc.is_valid(batch.column("runs")))
             data, offsets = text_bytes(batch.column("text"))
             lists = batch.column("runs")
             text = np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(lists)))
-            start, count, first, single = lists.flatten().flatten()
+            start, count, place, first, single = lists.flatten().flatten()
             count = np.asarray(count).astype(np.int64)
             run = np.repeat(np.arange(len(count)), count)
-            begin = np.asarray(start).astype(np.int64)[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            after = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            begin = np.asarray(start).astype(np.int64)[run] + after
+            part = (np.asarray(place).astype(np.int64)[run] - after) // 16
             at = begin + offsets[text[run]]
             last = RollingHashes(data).of(at, at + width)
             own = batch.select(["doc_id", "text_hash"]).take(pa.array(text[run]))
             run = pa.array(run)
             yield pa.record_batch(
-                [*own.columns, begin.astype(np.int32), first.take(run), last.view(np.int64), single.take(run)],
-                ["doc_id", "text_hash", "start", "first", "last", "single"],
+                [*own.columns, begin.astype(np.int32), first.take(run), part.astype(np.int32), last.view(np.int64), single.take(run)],
+                ["doc_id", "text_hash", "start", "first", "part", "last", "single"],
             )
 
-    return keyed.join(lists, ["doc_id", "text_hash"]).mapInArrow(
-        opened, "doc_id bigint, text_hash bigint, start int, first bigint, last bigint, single boolean"
+    return keyed.join(lists, ["doc_id", "text_hash"], "left").mapInArrow(
+        opened, "doc_id bigint, text_hash bigint, start int, first bigint, part int, last bigint, single boolean"
     )
 
 
@@ -159,8 +176,7 @@ def _with_spans(documents: DataFrame, width: int) -> DataFrame:
     lists = repeated_spans(documents, width).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("begin", "end")).alias("spans")
     )
-    keyed = documents.withColumn("text_hash", F.xxhash64("text"))
-    return keyed.join(lists, ["doc_id", "text_hash"], "left")
+    return _keyed(documents).join(lists, ["doc_id", "text_hash"], "left")
 
 
 def _kept(text: bytes, spans: pa.ListScalar) -> tuple[bytes, int]:
