@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import flag_count, month_start
 from churnlens.functions.rounding import round_half_up
-from churnlens.operators.joins import skew_split_join
 
 DEFAULT_REASONS = ("features", "pricing", "support", "budget", "competitor", "unknown")
 """Reason codes shown as columns of the plan-by-reason matrix, in display order."""
@@ -171,13 +170,12 @@ def days_to_churn(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Days from signup to each churn event, one row per matched event row.
 
     Events with no matching account, NULL dates and negative differences
-    are dropped; 0 is kept and repeated event rows repeat.  Accounts with a
-    large share of the events are joined by broadcast.
+    are dropped; 0 is kept and repeated event rows repeat.
     """
     signups = accounts.select("account_id", "signup_date")
     d = F.datediff("churn_date", "signup_date").cast("long")
     return (
-        skew_split_join(events.select("account_id", "churn_date"), signups, "account_id")
+        events.select("account_id", "churn_date").join(signups, "account_id")
         .select(d.alias("days_to_churn"))
         .filter(F.col("days_to_churn") >= 0)
     )
@@ -329,8 +327,8 @@ def reasons_by_plan_matrix(
 def reactivation_rate(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Share of churn events whose account came back, per account plan tier
     and reason code.  Events are counted per account first; events with no
-    matching account are dropped."""
-    per_account = events.groupBy("account_id", "reason_code").agg(
+    matching account are dropped, and an event delivered twice counts once."""
+    per_account = events.dropDuplicates(["churn_event_id"]).groupBy("account_id", "reason_code").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("is_reactivation").eqNullSafe(True)).alias("n_back"),
     )
@@ -353,9 +351,9 @@ def reactivation_rate(events: DataFrame, accounts: DataFrame) -> DataFrame:
 def refund_impact(events: DataFrame) -> DataFrame:
     """Refunds paid on churn per month and reason code: events, events with
     a refund, total refunds (exact) and the mean refund over events with a
-    known amount."""
+    known amount.  An event delivered twice counts once."""
     return (
-        events.groupBy(month_start("churn_date").alias("month"), "reason_code")
+        events.dropDuplicates(["churn_event_id"]).groupBy(month_start("churn_date").alias("month"), "reason_code")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("refund_amount_usd") > 0).alias("refunded_events"),

@@ -194,7 +194,7 @@ def cohort_activity_matrix(
     A subscription covers a month when its span from ``start_date`` to
     ``end_date`` (``as_of`` when open) overlaps the month, ends included;
     reversed spans cover nothing.  Each subscription expands to the months
-    it covers, clipped to the report window, and the pairs are made
+    it covers, clipped to the end of the report window, and the pairs are made
     distinct per account before they are joined to the accounts, so an
     account with many subscriptions reaches the join as at most one row per
     month.

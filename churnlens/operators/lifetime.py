@@ -33,6 +33,7 @@ def lifetime_value(subscriptions: DataFrame, accounts: DataFrame, as_of: str = A
     )
     tenure = F.greatest(F.datediff(day0, "signup_date"), F.lit(0)) / F.lit(DAYS_PER_MONTH)
     accts = accounts.select("account_id", "plan_tier", "churn_flag", tenure.alias("tenure_months"))
+    # One row per plan tier, so it is joined by broadcast.
     plan_rates = accts.groupBy(F.col("plan_tier").alias("rate_plan")).agg(
         F.try_divide(
             F.count_if(F.col("churn_flag").eqNullSafe(True)).cast("double"), F.sum("tenure_months")
@@ -41,7 +42,7 @@ def lifetime_value(subscriptions: DataFrame, accounts: DataFrame, as_of: str = A
     remaining = F.try_divide(F.lit(1.0), F.col("plan_monthly_churn_rate"))
     return (
         accts.join(per_account, "account_id", "left")
-        .join(plan_rates, F.col("plan_tier").eqNullSafe(F.col("rate_plan")), "left")
+        .join(F.broadcast(plan_rates), F.col("plan_tier").eqNullSafe(F.col("rate_plan")), "left")
         .select(
             "account_id",
             "plan_tier",

@@ -1,10 +1,9 @@
 """Data-quality checks: the dirty conditions that silently change the
 dashboard's numbers.
 
-Orphan checks first reduce the child table to its distinct parent keys
-(with row counts), anti-join those keys to the parent's keys, and only then
-go back to the rows.  A parent key that owns a large share of the child
-rows is a single row in the anti join.
+Orphan counts first reduce the child table to its distinct parent keys, so a
+parent that owns a large share of the rows is a single row in the anti join.
+Orphan rows come from one anti join per child table.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF
-from churnlens.operators.joins import skew_split_join
 from churnlens.sources.tables import Tables
 
 PARENTS = (
@@ -39,11 +37,8 @@ def orphan_rows(tables: Tables) -> DataFrame:
     t = tables.as_dict()
     out = None
     for child, row_id, key, parent, parent_key in PARENTS:
-        missing = _missing_keys(t[child], key, t[parent], parent_key).select(key)
-        # NULL keys never match in a join, so they are taken separately.
-        orphans = skew_split_join(t[child], missing.filter(F.col(key).isNotNull()), key, "left_semi").unionByName(
-            t[child].filter(F.col(key).isNull())
-        )
+        parents = t[parent].select(F.col(parent_key).alias(key)).filter(F.col(key).isNotNull())
+        orphans = t[child].join(parents, key, "left_anti")
         part = (
             orphans.select(
                 F.lit(child).alias("table_name"),

@@ -131,7 +131,7 @@ def _activity_deltas(subscriptions: DataFrame, first: str, last: str, *keys: str
     mrr = F.coalesce(F.col("mrr_amount"), F.lit(0).cast("decimal(18,2)"))
     spans = subscriptions.select(
         *keys,
-        F.greatest(on, lo).alias("on"),
+        F.when(on.isNotNull(), F.greatest(on, lo)).alias("on"),
         off.alias("off"),
         mrr.alias("mrr"),
     ).filter(

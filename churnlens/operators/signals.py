@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import month_start, status_label
 from churnlens.functions.rounding import round_half_up
-from churnlens.operators.joins import skew_split_join
 
 
 def usage_by_subscription(usage: DataFrame) -> DataFrame:
@@ -213,11 +212,10 @@ def support_vs_churn_by_plan(accounts: DataFrame, tickets: DataFrame) -> DataFra
 
 def satisfaction_scores(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     """Scored tickets with the owning account's flag and status; unmatched
-    and unscored tickets are dropped.  An account holding a large share of
-    the tickets is joined by broadcast."""
+    and unscored tickets are dropped."""
     flags = accounts.select("account_id", "churn_flag")
     return (
-        skew_split_join(tickets.filter(F.col("satisfaction_score").isNotNull()), flags, "account_id")
+        tickets.filter(F.col("satisfaction_score").isNotNull()).join(flags, "account_id")
         .select(*[F.col(c) for c in tickets.columns], "churn_flag", status_label("churn_flag").alias("status"))
     )
 

@@ -18,11 +18,12 @@ from churnlens.sources.workspace import job_dir
 
 
 def load_and_write(
-    spark: SparkSession, base_dir: str, name: str, out_dir: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, base_dir: str, name: str, out_dir: str | None = None, fmt: str | None = None
 ) -> DataFrame:
     """Load table ``name`` from ``base_dir``, write it typed under
     ``out_dir`` (a new folder under the shared folder by default) and return
-    the written table."""
+    the written table.  The export may be CSV or Parquet, whichever is there,
+    unless ``fmt`` names one."""
     target = os.path.join(out_dir or job_dir(spark, f"load_{name}"), name)
     write_typed(load_table(spark, base_dir, name, fmt), target)
     return spark.read.parquet(target)

@@ -23,7 +23,7 @@ def churn_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated churn probability of every account; the held-out ROC AUC
     is logged."""
     model = fit_churn_risk(spark, base_dir)
-    log.info("churn risk: held-out ROC AUC %.4f on %d accounts", model.auc, model.test_accounts)
+    log.warning("churn risk: held-out ROC AUC %.4f on %d accounts", model.auc, model.test_accounts)
     return model.scores
 
 

@@ -13,10 +13,10 @@ CSV values are parsed strictly, on the executors, with built-in expressions:
   decimals;
 * any other value that does not parse raises an error and fails the job.
 
-The largest table, ``feature_usage``, is read with ``multiLine`` off so that
-large files stay splittable; the other exports may hold quoted line breaks
-in free text and are read with ``multiLine`` on (one task per file, so large
-exports should arrive as many files).
+Accounts and churn events may hold quoted line breaks in free text and are
+read with ``multiLine`` on (one task per file, so large exports should arrive
+as many files).  The other exports have no free text, and their files stay
+splittable.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 """CSV field values read as missing."""
 
 _INT_RE = r"^[+-]?[0-9]+$"
+_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _MONEY_RE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -53,7 +54,7 @@ def _parse(raw: Column, name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         parsed = F.when(v.rlike(_INT_RE), v.try_cast("bigint"))
     elif isinstance(dtype, T.DoubleType):
-        parsed = v.try_cast("double")
+        parsed = F.when(v.rlike(_NUMBER_RE), v.try_cast("double"))
     elif isinstance(dtype, T.DecimalType):
         parsed = F.when(v.rlike(_MONEY_RE), v.try_cast(dtype))
     elif isinstance(dtype, T.BooleanType):
@@ -118,7 +119,7 @@ def load_subscriptions(
 ) -> DataFrame:
     """Subscriptions with ``end_date_filled`` (open ends closed at ``as_of``)
     and ``duration_days`` (negative spans 0, NULL start stays NULL)."""
-    df = read_export(spark, path, schemas.SUBSCRIPTIONS, fmt)
+    df = read_export(spark, path, schemas.SUBSCRIPTIONS, fmt, multi_line=False)
     return add_durations(df, as_of)
 
 
@@ -142,7 +143,7 @@ def load_feature_usage(spark: SparkSession, path: str, fmt: str | None = None) -
 
 def load_support_tickets(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Support tickets; submitted and closed times are zone-less timestamps."""
-    return read_export(spark, path, schemas.SUPPORT_TICKETS, fmt)
+    return read_export(spark, path, schemas.SUPPORT_TICKETS, fmt, multi_line=False)
 
 
 LOADERS = {

@@ -5,14 +5,11 @@ Each function turns a streaming DataFrame into a streaming aggregate; the
 table after every micro-batch and keep offsets and state in a checkpoint
 folder, so a stopped query resumes without loss or double counting.
 
-State stays bounded:
-
-* usage copies are dropped with ``dropDuplicatesWithinWatermark`` on
-  ``logged_at``, so the ids of a row are kept only until the watermark
-  passes; the log arrives in ``logged_at`` order and copies share it;
-* churn events may arrive in any order, so their ids are kept for the life
-  of the query (the table is small next to the usage log; use the RocksDB
-  state store provider for very large runs);
+What the state holds:
+
+* copies of usage rows and churn events are told by their ids.  Files may
+  arrive in any order, so the ids are kept for the life of the query; use the
+  RocksDB state store provider, which keeps them on disk, for large runs;
 * the aggregates themselves are keyed by day or month and a label, so their
   state grows with the calendar, not with the rows.
 """
@@ -38,17 +35,10 @@ def on_time_usage(usage: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return usage.filter(F.col("logged_at") <= deadline)
 
 
-def usage_daily(usage: DataFrame, lateness: str = LATENESS, copy_horizon: str = "1 day") -> DataFrame:
+def usage_daily(usage: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Daily rows, uses and errors per feature from on-time rows, each
-    ``usage_id`` counted once.  ``copy_horizon`` bounds how far apart in
-    ``logged_at`` order two copies of a row may arrive."""
-    # Watermarks need a zoned timestamp; the cast only orders the rows.
-    deduped = (
-        on_time_usage(usage, lateness)
-        .withColumn("logged_ts", F.col("logged_at").cast("timestamp"))
-        .withWatermark("logged_ts", copy_horizon)
-        .dropDuplicatesWithinWatermark(["usage_id"])
-    )
+    ``usage_id`` counted once, whatever order the rows arrive in."""
+    deduped = on_time_usage(usage, lateness).dropDuplicates(["usage_id"])
     return deduped.groupBy("usage_date", "feature_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("usage_count").alias("usage_count"),

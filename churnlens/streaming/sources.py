@@ -28,20 +28,17 @@ def file_stream(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read an export folder (or one export file) as a stream of new files.
+    """Read a Parquet export folder (or one file) as a stream of new files.
 
     Each micro-batch takes up to ``max_files_per_trigger`` new files; the
     offsets of the files taken are kept in the query's checkpoint, so a
     restarted query resumes where it stopped.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "csv":
-        reader = reader.option("header", True)
     is_file = os.path.isfile(path) or (not os.path.isdir(path) and os.path.splitext(path)[1] != "")
     return reader.load(_as_glob(path) if is_file else path)
 

@@ -80,12 +80,19 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int,
     """Merge one batch of distinct new usage rows into the summary.
 
     Returns False, changing nothing, when the batch was already applied.
+    ``buckets`` must stay the same for the life of the table; another number
+    raises an error.
     """
     done = versions.committed(spark, table)
     if batch_id in done:
         return False
     previous = [b for b in done if b < batch_id]
     carried = versions.version_paths(spark, done[max(previous)]) if previous else {}
+    if carried:
+        kept = min(carried)
+        moved = versions.bucket_of("subscription_id", buckets) != kept
+        if not versions.read_paths(spark, [carried[kept]], PAIR_SCHEMA).filter(moved).isEmpty():
+            raise ValueError(f"the table at {table} was written with another number of buckets than {buckets}")
     new = _batch_pairs(rows).withColumn("bucket", versions.bucket_of("subscription_id", buckets)).persist()
     try:
         # At most ``buckets`` small integers reach the driver.
@@ -113,7 +120,7 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int,
 
 
 def start_usage_summary(
-    usage_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    usage_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep the summary at ``table`` current from a stream of usage rows.
 
@@ -125,7 +132,7 @@ def start_usage_summary(
     deduped = usage_stream.dropDuplicates(["usage_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table, batch, batch_id)
+        merge_batch(spark, table, batch, batch_id, buckets)
 
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:

@@ -269,3 +269,20 @@ def test_quantile_tables_keep_their_rows_on_no_values(g):
     approx = rows(churn.approx_days_to_churn_quantiles(empty), "p", "days")
     assert approx == exact
     assert rows(churn.approx_median_days_to_churn(empty), "median_days") == [(None,)]
+
+
+def test_an_event_delivered_twice_counts_once(spark):
+    events = spark.createDataFrame(
+        [
+            (1, "A1", D("2024-03-15"), "pricing", Decimal("50.00"), True),
+            (1, "A1", D("2024-03-15"), "pricing", Decimal("50.00"), True),
+            (2, "A1", D("2024-03-20"), "pricing", None, False),
+        ],
+        "churn_event_id bigint, account_id string, churn_date date, reason_code string, "
+        "refund_amount_usd decimal(18,2), is_reactivation boolean",
+    )
+    accounts = spark.createDataFrame([("A1", "Pro")], "account_id string, plan_tier string")
+    paid = churn.refund_impact(events)
+    assert rows(paid, "events", "refunded_events", "total_refund", "avg_refund") == [(2, 1, Decimal("50.00"), 50.0)]
+    back = churn.reactivation_rate(events, accounts)
+    assert rows(back, "plan_tier", "events", "reactivated", "reactivation_pct") == [("Pro", 2, 1, 50.0)]

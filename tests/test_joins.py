@@ -1,38 +1,36 @@
-"""The hot-key split join returns exactly the rows of the plain join."""
+"""Row-level joins leave a key with many rows to adaptive execution."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from churnlens.operators.joins import hot_keys, skew_split_join
-
-
-def _fact(spark):
-    # Made-up rows: key 1 holds 40% of them, key 2 is NULL for 10%.
-    rows = [(1 if i % 10 < 4 else (None if i % 10 == 4 else i), i) for i in range(2000)]
-    return spark.createDataFrame(rows, "k long, v long")
-
-
-def test_hot_keys_are_bounded_and_found(spark):
-    fact = _fact(spark)
-    hot = [r.k for r in hot_keys(fact, "k", 0.05).collect()]
-    assert hot == [1]
-    assert hot_keys(fact, "k", 0.001).count() <= 1000
-
-
-def test_split_join_equals_plain_join(spark):
-    fact = _fact(spark)
-    keyed = spark.range(0, 1500).select(F.col("id").alias("k"), (F.col("id") * 3).alias("w"))
-    for how in ("inner", "left_semi"):
-        plain = fact.join(keyed, "k", how)
-        split = skew_split_join(fact, keyed, "k", how, share=0.05)
-        assert split.columns == plain.columns
-        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-        assert split.count() == plain.count()
-
-
-def test_hot_rows_take_the_broadcast_path(spark):
-    fact = _fact(spark)
-    keyed = spark.range(0, 1500).select(F.col("id").alias("k"))
-    plan = skew_split_join(fact, keyed, "k", share=0.05)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Union" in plan
+from churnlens.operators import signals
+
+SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+def test_a_skewed_partition_is_split(spark):
+    # Made-up tickets: account 1 opened half of them.
+    ids = F.col("id")
+    tickets = spark.range(0, 60000, 1, 8).select(
+        F.when(ids % 2 == 0, 1).otherwise(ids).alias("account_id"),
+        ids.alias("ticket_id"),
+        (ids % 5 + 1).cast("double").alias("satisfaction_score"),
+    )
+    accounts = spark.range(0, 60000).select(ids.alias("account_id"), (ids % 3 == 0).alias("churn_flag"))
+    before = {k: spark.conf.get(k, None) for k in SETTINGS}
+    try:
+        for k, v in SETTINGS.items():
+            spark.conf.set(k, v)
+        scores = signals.satisfaction_scores(tickets, accounts)
+        assert len(scores.collect()) == 60000
+        assert "skew=true" in scores._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
