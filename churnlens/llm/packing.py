@@ -36,7 +36,7 @@ from churnlens.llm.wordpieces import word_tokenizer
 from churnlens.sources.workspace import job_dir
 
 CAPACITY = 2048
-GROUPS = 512
+GROUPS = 1024
 SMALL = 4
 """A piece is small up to this fraction (1/4) of a sequence."""
 SALTS = 256

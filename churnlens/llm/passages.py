@@ -125,9 +125,11 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     )
     copied = open_runs.join(kinds.filter("n > 1").select("first", "second"), ["first", "second"])
     windows = _opened(keyed, kinds.select("run.*", "first", (F.col("n") == 1).alias("single")), width)
-    # Equal windows hold the first digit at the same place; neighbours that
-    # travel together compress well.
-    together = windows.repartition("first", "part")
+    # Equal windows hold the first digit at the same place, so neighbours can
+    # travel together.
+    together = windows.repartition("first", "part").select(
+        "doc_id", "text_hash", "first", "part", "single", "start", F.posexplode("lasts").alias("after", "last")
+    ).withColumn("start", F.col("start") + F.col("after"))
     equal = F.count("*").over(Window.partitionBy("first", "part", "last"))
     matched = together.withColumn("equal", equal).filter("single and equal > 1")
     return (
@@ -138,7 +140,8 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def _opened(keyed: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """The windows of the ``chosen`` runs one by one, with their last digit.
+    """The windows of the ``chosen`` runs, up to 16 neighbours in a row, with
+    the last digit of each.
 
     The texts are joined just as for the removal, so both use one shuffle.
     """
@@ -159,22 +162,27 @@ def _opened(keyed: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
             part = (np.asarray(place).astype(np.int64)[run] - after) // 16
             at = begin + offsets[text[run]]
             last = RollingHashes(data).of(at, at + width)
-            own = batch.select(["doc_id", "text_hash"]).take(pa.array(text[run]))
-            run = pa.array(run)
+            if not len(run):
+                continue
+            new = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (part[1:] != part[:-1])))
+            lasts = pa.ListArray.from_arrays(np.append(new, len(run)).astype(np.int32), last.view(np.int64))
+            own = batch.select(["doc_id", "text_hash"]).take(pa.array(text[run[new]]))
+            of = pa.array(run[new])
             yield pa.record_batch(
-                [*own.columns, begin.astype(np.int32), first.take(run), part.astype(np.int32), last.view(np.int64), single.take(run)],
-                ["doc_id", "text_hash", "start", "first", "part", "last", "single"],
+                [*own.columns, begin[new].astype(np.int32), first.take(of), part[new].astype(np.int32), lasts, single.take(of)],
+                ["doc_id", "text_hash", "start", "first", "part", "lasts", "single"],
             )
 
     return keyed.join(lists, ["doc_id", "text_hash"], "left").mapInArrow(
-        opened, "doc_id bigint, text_hash bigint, start int, first bigint, part int, last bigint, single boolean"
+        opened, "doc_id bigint, text_hash bigint, start int, first bigint, part int, lasts array<bigint>, single boolean"
     )
 
 
 def _with_spans(documents: DataFrame, width: int) -> DataFrame:
-    """``documents`` with their repeated spans as a list."""
+    """``documents`` with their repeated spans as a list, begin and end of each
+    in the upper and lower half of an integer."""
     lists = repeated_spans(documents, width).groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("begin", "end")).alias("spans")
+        F.collect_list(F.shiftleft(F.col("begin").cast("long"), 32) + F.col("end")).alias("spans")
     )
     return _keyed(documents).join(lists, ["doc_id", "text_hash"], "left")
 
@@ -183,7 +191,7 @@ def _kept(text: bytes, spans: pa.ListScalar) -> tuple[bytes, int]:
     """``text`` without ``spans``, and how many disjoint ones there were."""
     if not spans.is_valid:
         return text, 0
-    begins, ends = _merged(*(np.asarray(x).astype(np.int64) for x in spans.values.flatten()))
+    begins, ends = _merged(*np.divmod(np.asarray(spans.values), 1 << 32))
     edges = [0, *np.column_stack([begins, ends]).ravel().tolist(), len(text)]
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), len(begins)
 
