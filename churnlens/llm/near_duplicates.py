@@ -8,12 +8,15 @@ coordinate with a probability equal to their weighted Jaccard similarity, and
 the work does not grow with coordinates times shingles: a document of many
 shingles waits a shorter time until all coordinates are hit.
 
-Bands of coordinates bring similar documents together.  In each bucket one
-document is compared with the others, exactly.  Where that leaves documents of
-different groups in a bucket, ``HUBS`` others are compared with those outside
-of their own group, again and again, until no further link turns up.  Each
-time takes work in proportion to the bucket, never to its square; buckets of
-up to ``HUBS + 1`` documents are compared in full.  Links form the groups.
+Bands of coordinates bring similar documents together.  In each bucket the
+most central document, which shares buckets with the most others, is compared
+with the rest, exactly: of many edited copies it is the least edited one, and
+the others are closer to it than to each other.  Where that leaves documents
+of different groups in a bucket, the ``HUBS`` next most central ones are
+compared with those outside of their own group, and so on, until no further
+link turns up.  Each time takes work in proportion to the bucket, never to its
+square; buckets of up to ``HUBS + 1`` documents are compared in full.  Links
+form the groups.
 """
 
 from __future__ import annotations
@@ -170,26 +173,33 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     first = all_signed.groupBy("copy").agg(F.min("doc_id").alias("id"))
     distinct = all_signed.join(first, (all_signed["copy"] == first["copy"]) & (all_signed["doc_id"] == first["id"]), "left_semi")
     members = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last")
-    members = kept(members.join(shared.drop("last"), "bucket").distinct(), "bucket_members")
+    shared = members.groupBy("bucket").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("size")
+    ).filter("first < last")
+    members = members.join(shared.select("bucket", "size"), "bucket").distinct()
+    members = kept(
+        members.select("bucket", "id", F.sum("size").over(Window.partitionBy("id")).alias("central")), "bucket_members"
+    )
     involved = members.select("id").distinct()
     texts = kept(
         given.join(first, (given["copy"] == first["copy"]) & (given["doc_id"] == first["id"]))
         .select("id", "text").dropDuplicates(["id"]).join(involved, "id", "left_semi"),
         "compared_texts",
     )
-    tested = kept(members.filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("central", "id")).getField("id").alias("hub"))
+    pairs = members.join(hubs, "bucket").filter("id != hub")
+    tested = kept(pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
     links = kept(_linked(tested, texts, similarity), "links")
     groups = components(links)
     for attempt in itertools.count():
         named = members.join(groups, members["id"] == groups["node"], "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("group")
+            "bucket", "id", "central", F.coalesce("component", "id").alias("group")
         )
         open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
         open_members = kept(named.join(open_buckets.select("bucket"), "bucket"), "open_buckets")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(attempt)))
-        chosen = open_members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= HUBS)
-        chosen = chosen.select("bucket", F.col("id").alias("hub"), F.col("group").alias("hub_group"))
+        order = Window.partitionBy("bucket").orderBy(F.desc("central"), F.desc("id"))
+        chosen = open_members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (attempt + 1) * HUBS)
+        chosen = chosen.filter(F.col("place") > attempt * HUBS).select("bucket", F.col("id").alias("hub"), F.col("group").alias("hub_group"))
         pairs = (
             open_members.join(chosen, "bucket").filter("group != hub_group")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
