@@ -173,13 +173,13 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     first = all_signed.groupBy("copy").agg(F.min("doc_id").alias("id"))
     distinct = all_signed.join(first, (all_signed["copy"] == first["copy"]) & (all_signed["doc_id"] == first["id"]), "left_semi")
     members = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("size")
-    ).filter("first < last")
-    members = members.join(shared.select("bucket", "size"), "bucket").distinct()
-    members = kept(
-        members.select("bucket", "id", F.sum("size").over(Window.partitionBy("id")).alias("central")), "bucket_members"
-    )
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = kept(members.join(shared, "bucket").distinct(), "bucket_sizes")
+    # Small buckets are compared in full, so any order of their documents will do.
+    small = members.filter(F.col("size") <= HUBS + 1).select("bucket", "id", F.lit(0).cast("long").alias("central"))
+    central = F.sum("size").over(Window.partitionBy("id"))
+    large = members.filter(F.col("size") > HUBS + 1).select("bucket", "id", central.alias("central"))
+    members = kept(small.unionByName(large), "bucket_members")
     involved = members.select("id").distinct()
     texts = kept(
         given.join(first, (given["copy"] == first["copy"]) & (given["doc_id"] == first["id"]))
