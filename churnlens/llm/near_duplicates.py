@@ -15,8 +15,13 @@ the others are closer to it than to each other.  Where that leaves documents
 of different groups in a bucket, the ``HUBS`` next most central ones are
 compared with those outside of their own group, and so on, until no further
 link turns up.  Each time takes work in proportion to the bucket, never to its
-square; buckets of up to ``HUBS + 1`` documents are compared in full.  Links
-form the groups.
+square; buckets of up to ``HUBS + 1`` documents are compared in full.
+
+Larger buckets that still hold several groups are settled exactly.  All their
+shingles are put in one order, those of a single group first and then rare
+ones before frequent ones.  Documents similar enough have a shingle in common
+near the start of both, so only pairs that do are compared.  Links form the
+groups.
 """
 
 from __future__ import annotations
@@ -143,6 +148,42 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compared, "a bigint, b bigint")
 
 
+def _hopeful(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a, b``) of ``texts`` (``id, group, text``) from different
+    groups, among them all that are similar enough.
+
+    Similar texts have at least ``share`` of their joint weight in common.  So
+    many units must follow the first common one on both sides, itself counted.
+    """
+    share = similarity / (1 + similarity)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            text, unit = _copies(*shingles(*text_bytes(batch.column("text"))))
+            weight = np.bincount(text, minlength=len(batch))[text]
+            own = batch.select(["id", "group"]).take(pa.array(text))
+            yield pa.record_batch([*own.columns, pa.array(weight), pa.array(unit.view(np.int64))], ["id", "group", "weight", "unit"])
+
+    units = texts.select("id", "group", "text").mapInArrow(weighed, "id bigint, group bigint, weight bigint, unit bigint")
+    spread = units.groupBy("unit").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    of_text = Window.partitionBy("id")
+    # Units of a single group come first in the order and need no rows here.
+    follow = F.count("*").over(of_text) - F.row_number().over(of_text.orderBy("n", "unit")) + 1
+    placed = units.join(spread.filter("low < high").select("unit", "n"), "unit").withColumn("follow", follow)
+    # The slack keeps rounding from losing a pair.
+    longer = placed.filter(F.col("follow") >= similarity * F.col("weight") - 1e-6).alias("longer")
+    shorter = placed.filter(F.col("follow") >= 2 * share * F.col("weight") - 1e-6).alias("shorter")
+    enough = share * (F.col("longer.weight") + F.col("shorter.weight")) - 1e-6
+    near = (
+        (F.col("longer.unit") == F.col("shorter.unit"))
+        & (F.col("longer.group") != F.col("shorter.group"))
+        & (F.col("longer.weight") >= F.col("shorter.weight"))
+        & (F.least("longer.follow", "shorter.follow") >= enough)
+    )
+    a, b = F.col("longer.id"), F.col("shorter.id")
+    return longer.join(shorter, near).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id`` for every document: the smallest ``doc_id`` that
     it is linked to, directly or through others, or its own.
@@ -176,9 +217,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = kept(members.join(shared, "bucket").distinct(), "bucket_sizes")
     # Small buckets are compared in full, so any order of their documents will do.
-    small = members.filter(F.col("size") <= HUBS + 1).select("bucket", "id", F.lit(0).cast("long").alias("central"))
+    small = members.filter(F.col("size") <= HUBS + 1).select("bucket", "id", "size", F.lit(0).cast("long").alias("central"))
     central = F.sum("size").over(Window.partitionBy("id"))
-    large = members.filter(F.col("size") > HUBS + 1).select("bucket", "id", central.alias("central"))
+    large = members.filter(F.col("size") > HUBS + 1).select("bucket", "id", "size", central.alias("central"))
     members = kept(small.unionByName(large), "bucket_members")
     involved = members.select("id").distinct()
     texts = kept(
@@ -193,7 +234,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     groups = components(links)
     for attempt in itertools.count():
         named = members.join(groups, members["id"] == groups["node"], "left").select(
-            "bucket", "id", "central", F.coalesce("component", "id").alias("group")
+            "bucket", "id", "size", "central", F.coalesce("component", "id").alias("group")
         )
         open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
         open_members = kept(named.join(open_buckets.select("bucket"), "bucket"), "open_buckets")
@@ -211,5 +252,11 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
         tested = tested.unionByName(fresh)
         links = links.unionByName(found)
         groups = components(links)
+    # Buckets in which each document was a hub, or all others were, are done.
+    unsettled = open_members.filter(F.col("size") > (attempt + 1) * HUBS + 1).select("id", "group").distinct()
+    hopeful = _hopeful(kept(texts.join(unsettled, "id"), "unsettled_texts"), similarity)
+    found = kept(_linked(hopeful.join(tested.unionByName(fresh), ["a", "b"], "left_anti"), texts, similarity), "links")
+    if not found.isEmpty():
+        groups = components(links.unionByName(found))
     named = first.join(groups, first["id"] == groups["node"], "left").select("copy", F.coalesce("component", "id").alias("group_id"))
     return all_signed.select("doc_id", "copy").join(named, "copy").select("doc_id", "group_id")

@@ -64,6 +64,22 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.group_id for r in got} == group
 
 
+def test_near_duplicates_in_texts_of_one_template(spark):
+    """The last two are similar, but meet only in buckets of many others that
+    are closer to the template."""
+    rng = random.Random(93)
+    texts = []
+    for i in range(200):
+        copy = [f"t{k}" for k in range(400)]
+        for k in rng.sample(range(39), 7) if i < 198 else range(3, 39, 5):
+            copy[5 + 10 * k] = f"c{i}"
+        texts.append((i, " ".join(copy)))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, SCHEMA)).collect()
+    groups = {r.doc_id: r.group_id for r in got}
+    assert groups[199] == groups[198] == 198
+    assert len(set(groups.values())) == 198
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_lines_match_brute_force(spark, min_lines):
     texts = _texts()
