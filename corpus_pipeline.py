@@ -34,11 +34,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the
-    smallest ``doc_id``."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.filter(F.col("doc_id") == F.col("group_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, one with the smallest
+    ``doc_id``.
+
+    Rows are told apart by a number of their own, written with them, as a
+    ``doc_id`` can be repeated or NULL.
+    """
+    path = job_dir(spark, "numbered_documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicate_groups(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    ids = numbered.select("row_number", "doc_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    first = (
+        groups.withColumnRenamed("doc_id", "row_number").join(ids, "row_number")
+        .groupBy("group_id").agg(F.min(order).getField("row_number").alias("row_number"))
+    )
+    return numbered.join(first, "row_number", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
