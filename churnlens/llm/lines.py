@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from churnlens.sources.workspace import job_dir
 
-MIN_LINES = 2
+MIN_LINES = 1
+"""A single repeated line is a run, whatever its neighbours are."""
 
 _KEY = ["doc_id", "text_hash"]
 

@@ -96,6 +96,12 @@ def test_lines_match_brute_force(spark, min_lines):
     assert all(r.text is None for r in got if r.doc_id == 60)
 
 
+def test_single_repeated_lines_go(spark):
+    texts = [(1, "one\nshared line\ntwo"), (2, "three\nshared line\nfour"), (3, "shared line")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(texts, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in got} == {1: texts[0][1], 2: "three\nfour", 3: ""}
+
+
 def test_empty_tables_and_clashing_columns(spark):
     documents = spark.createDataFrame(_texts(), SCHEMA)
     extra = documents.withColumns({c: F.lit(1) for c in ("start", "rank", "n", "first", "copy", "id", "line")})
