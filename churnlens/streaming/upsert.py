@@ -89,9 +89,13 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int,
     previous = [b for b in done if b < batch_id]
     carried = versions.version_paths(spark, done[max(previous)]) if previous else {}
     if carried:
-        kept = min(carried)
-        moved = versions.bucket_of("subscription_id", buckets) != kept
-        if not versions.read_paths(spark, [carried[kept]], PAIR_SCHEMA).filter(moved).isEmpty():
+        bucket = versions.bucket_of("subscription_id", buckets)
+        stored = versions.bucket_count(spark, done[max(previous)])
+        if stored is None:  # an older marker: each bucket's rows must belong there
+            other = any(not versions.read_paths(spark, [p], PAIR_SCHEMA).filter(bucket != b).isEmpty() for b, p in carried.items())
+        else:
+            other = stored != buckets
+        if other:
             raise ValueError(f"the table at {table} was written with another number of buckets than {buckets}")
     new = _batch_pairs(rows).withColumn("bucket", versions.bucket_of("subscription_id", buckets)).persist()
     try:
@@ -114,7 +118,7 @@ def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int,
         merged = merged.withColumn("bucket", versions.bucket_of("subscription_id", buckets)).repartition(
             len(touched) or 1, "bucket"
         )
-        return versions.write_bucketed_version(spark, table, batch_id, merged, "bucket", touched, carried)
+        return versions.write_bucketed_version(spark, table, batch_id, merged, "bucket", touched, carried, buckets)
     finally:
         new.unpersist()
 

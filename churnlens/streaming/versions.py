@@ -56,21 +56,31 @@ def committed(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
-def version_paths(spark: SparkSession, marker: str) -> dict[int, str]:
-    """The data folders of one committed version, by bucket (-1 for a full
-    version), read from its marker file on the driver (a few hundred bytes
-    per bucket)."""
+def _marker(spark: SparkSession, marker: str) -> dict:
+    """A marker file, read on the driver (a few hundred bytes per bucket)."""
     fs, path = _fs(spark, marker)
     stream = fs.open(path)
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return {int(b): p for b, p in json.loads(text)["paths"].items()}
+    return json.loads(text)
+
+
+def version_paths(spark: SparkSession, marker: str) -> dict[int, str]:
+    """The data folders of one committed version, by bucket (-1 for a full
+    version)."""
+    return {int(b): p for b, p in _marker(spark, marker)["paths"].items()}
+
+
+def bucket_count(spark: SparkSession, marker: str) -> int | None:
+    """How many buckets a committed version is split into; None for a full
+    version and for markers that do not say."""
+    return _marker(spark, marker).get("buckets")
 
 
-def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, paths: dict[int, str]) -> None:
-    body = json.dumps({"batch_id": batch_id, "paths": {str(b): p for b, p in sorted(paths.items())}})
+def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, paths: dict[int, str], buckets: int | None = None) -> None:
+    body = json.dumps({"batch_id": batch_id, "buckets": buckets, "paths": {str(b): p for b, p in sorted(paths.items())}})
     final = os.path.join(table, "commits", f"batch={batch_id}", f"{attempt}.json")
     fs, tmp = _fs(spark, final + ".tmp")
     out = fs.create(tmp, False)
@@ -103,11 +113,13 @@ def write_bucketed_version(
     bucket_col: str,
     touched: list[int],
     carried: dict[int, str],
+    buckets: int,
 ) -> bool:
     """Write the rows of the ``touched`` buckets as the new version of
     ``batch_id`` and carry every other bucket's folder over from
     ``carried``.  ``rows`` holds the full new contents of the touched
-    buckets, with their bucket number in ``bucket_col``."""
+    buckets, with their bucket number in ``bucket_col``; the marker records
+    the number of all ``buckets``."""
     if batch_id in committed(spark, table):
         return False
     attempt = f"attempt={uuid.uuid4().hex}"
@@ -119,7 +131,7 @@ def write_bucketed_version(
         folder = f"{bucket_col}={b}"
         if folder in fs_paths:
             paths[b] = os.path.join(data, folder)
-    _commit(spark, table, batch_id, attempt, paths)
+    _commit(spark, table, batch_id, attempt, paths, buckets)
     return True
 
 

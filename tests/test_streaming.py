@@ -168,3 +168,19 @@ def test_summary_batches_rewrite_only_touched_buckets(spark, tmp_path):
     assert len(got) == 200
     assert (got[7].total_usage, got[7].unique_features, got[7].errors, got[7].last_usage_date) == (6, 2, 1, dt.date(2024, 2, 1))
     assert (got[8].total_usage, got[8].unique_features) == (1, 1)
+
+
+@pytest.mark.parametrize("recorded", [True, False])
+def test_summary_refuses_half_the_buckets(spark, tmp_path, monkeypatch, recorded):
+    table = str(tmp_path / "summary")
+    # Made-up usage rows of 100 subscriptions.
+    rows = spark.range(100).selectExpr(
+        "id as subscription_id", "date'2024-01-01' as usage_date", "'f' as feature_name", "1L as usage_count", "0L as error_count"
+    )
+    assert upsert.merge_batch(spark, table, rows, 0, buckets=8)
+    if not recorded:  # as in tables whose markers do not hold the number
+        monkeypatch.setattr(versions, "bucket_count", lambda *_: None)
+    with pytest.raises(ValueError, match="another number of buckets"):
+        upsert.merge_batch(spark, table, rows, 1, buckets=4)
+    assert upsert.merge_batch(spark, table, rows, 1, buckets=8)
+    assert {r.unique_features for r in upsert.read_summary(spark, table).collect()} == {1}
