@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bytepairs, lines, near_duplicates, packing, passages, quality, vectors, warc
+from churnlens.llm import blocks, bytepairs, lines, near_duplicates, packing, passages, personal, quality, vectors, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,7 +30,7 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding."""
-    all_vectors = vectors.quantized(_table(spark, folder, "embeddings"))
+    all_vectors = blocks.quantized(_table(spark, folder, "embeddings"))
     return vectors.largest_products(all_vectors.filter(F.col("vec_id") % 50 == 0), all_vectors, 5)
 
 
@@ -66,3 +66,24 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """All documents without later copies of repeated runs of lines."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(documents)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: ``doc_id``, how many e-mail and IP
+    addresses, card and phone numbers stand for themselves, the digest of
+    their places, and the places of everything found, as ``kind:start:end``."""
+    found = personal.personal_data(_table(spark, folder, "documents"))
+    plain = [kind.name for kind in personal.KINDS if kind.always]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, plain),
+        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )

@@ -18,28 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.llm.blocks import compared, matrix, products
+
 SEGMENTS = (4, 16)
-QUERIES, CANDIDATES = 1024, 8192
-"""Vectors in a block of either side, on average."""
 AT_ONCE = 256
 
 
-def quantized(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", scale: int = 256) -> DataFrame:
-    """``vec_id, vector``: each component x as the integer floor(scale * x).
-
-    Vectors that are NULL or hold NULL or a non-finite component are left out.
-    Of repeated ids the smallest vector counts, once.
-    """
-    x = F.col(embedding)
-    limit = F.lit(float("inf"))
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < limit))
-    whole = F.transform(x, lambda v: F.floor(v.cast("double") * scale))
-    return (
-        vectors.filter(x.isNotNull()).filter(finite)
-        .groupBy(F.col(vec_id).alias("vec_id")).agg(F.min(whole).alias("vector"))
-    )
-
-
 def _bounds(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Scaled means and deviations by segment; the inner product of two such
     rows is at least that of the vectors."""
@@ -49,39 +33,30 @@ def _bounds(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack(columns) if columns else np.zeros((len(vectors), 1))
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of integer vectors."""
-    most = a.shape[1] * float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0))
-    if most < 2**53:
-        return (a.astype(float) @ b.astype(float).T).astype(np.int64)
-    return a @ b.T
-
-
 def best_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_rows: np.ndarray, queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best candidates of each query: query ids, ids and scores.
-    A query is no candidate of its own; equal scores go to smaller ids."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
+    """The ``k`` best candidates of each query: places of the queries and of
+    the candidates, and scores.  A query's own row is no candidate; equal
+    scores go to the candidate that comes first."""
     levels = [_bounds(vectors.astype(float), s) for s in SEGMENTS]
     out = []
     for start in range(0, len(queries), AT_ONCE):
-        q, q_ids = queries[start : start + AT_ONCE], query_ids[start : start + AT_ONCE]
+        q, q_rows = queries[start : start + AT_ONCE], query_rows[start : start + AT_ONCE]
         least = np.full(len(q), -np.inf)
-        alive = np.arange(len(ids))
+        alive = np.arange(len(rows))
         for segments, level in zip(SEGMENTS, levels):
             bound = _bounds(q.astype(float), segments) @ level[alive].T
-            bound[q_ids[:, None] == ids[alive]] = -np.inf
+            bound[q_rows[:, None] == rows[alive]] = -np.inf
             if bound.shape[1] > k + 1:
                 hopeful = np.unique(np.argpartition(-bound, k, axis=1)[:, : k + 1])
-                scores = _products(q, vectors[alive[hopeful]]).astype(float)
-                scores[q_ids[:, None] == ids[alive[hopeful]]] = -np.inf
+                scores = products(q, vectors[alive[hopeful]]).astype(float)
+                scores[q_rows[:, None] == rows[alive[hopeful]]] = -np.inf
                 least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
             slack = 1e-9 * (1 + np.abs(bound.max(initial=0, where=np.isfinite(bound))))
             alive = alive[(bound >= (least - slack)[:, None]).any(axis=0)]
-        scores = _products(q, vectors[alive])
-        own = q_ids[:, None] == ids[alive]
+        scores = products(q, vectors[alive])
+        own = q_rows[:, None] == rows[alive]
         if scores.shape[1] > k + 1:
             ranked = np.where(own, np.iinfo(np.int64).min, scores)
             own |= ranked < np.partition(ranked, -k, axis=1)[:, -k, None]
@@ -91,7 +66,7 @@ def best_in_block(
         row, column, score = row[best], column[best], score[best]
         place = np.arange(len(row)) - np.searchsorted(row, row)
         first = place < k
-        out.append((q_ids[row[first]], ids[alive[column[first]]], score[first]))
+        out.append((row[first] + start, alive[column[first]], score[first]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -99,41 +74,26 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> D
     """For each query its ``k`` candidates of largest inner product:
     ``query_id, rank, vec_id, score``.
 
-    Both inputs are ``vec_id, vector`` with integer components and one row
-    per id, as :func:`quantized` gives them.  A query's own id is no
-    candidate; equal scores rank by smaller ``vec_id``; with fewer than ``k``
-    candidates all are returned.  Only vectors of equal length are compared.
-
-    Each block of queries meets each block of candidates in one task, which
-    returns ``k`` rows per query; block sizes do not grow with the input.
+    Both inputs are rows ``row, vec_id, vector`` of one table of whole-number
+    vectors, as :func:`churnlens.llm.blocks.quantized` gives it.  Every row
+    but the query's own is a candidate, also under the same id; equal scores
+    rank by smaller ``vec_id``; with fewer than ``k`` candidates all are
+    returned.  Only vectors of equal length are compared.  Queries that share
+    an id are answered one by one.
     """
-    n_queries, n_candidates = queries.count(), candidates.count()
-    query_blocks, blocks = -(-n_queries // QUERIES) or 1, -(-n_candidates // CANDIDATES) or 1
-
-    def spread(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return df.select(
-            F.size("vector").alias("dims"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other),
-            "vec_id",
-            "vector",
-        )
-
-    keys = ["dims", "query_block", "block"]
-    left = spread(queries, "query_block", query_blocks, "block", blocks).groupBy(*keys)
-    right = spread(candidates, "block", blocks, "query_block", query_blocks).groupBy(*keys)
-
-    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        flat = table.column("vector").combine_chunks().flatten()
-        ids = np.asarray(table.column("vec_id"))
-        return ids, np.asarray(flat).reshape(len(ids), -1) if len(flat) else np.zeros((len(ids), 0), np.int64)
 
     def searched(a: pa.Table, b: pa.Table) -> pa.Table:
-        found = best_in_block(*matrix(a), *matrix(b), k) if len(a) and len(b) else ([], [], [])
-        return pa.table([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
-
-    found = left.cogroup(right).applyInArrow(searched, "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        b = b.sort_by("vec_id")
+        asked, found, score = [], [], []
+        if len(a) and len(b):
+            asked, found, score = best_in_block(np.asarray(a["row"]), matrix(a), np.asarray(b["row"]), matrix(b), k)
+        asked, found = pa.array(asked, pa.int64()), pa.array(found, pa.int64())
+        columns = [a["row"].take(asked), a["vec_id"].take(asked), b["vec_id"].take(found), pa.array(score, pa.int64())]
+        return pa.table(columns, ["row", "query_id", "vec_id", "score"])
+
+    chosen = [df.select("row", "vec_id", "vector") for df in (queries, candidates)]
+    found = compared(*chosen, searched, "row bigint, query_id bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

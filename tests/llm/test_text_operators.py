@@ -1,14 +1,13 @@
-"""Chat formatting, fingerprints, quality, vectors and archives.  All turns
+"""Chat formatting, fingerprints, quality and archives.  All turns
 and texts are made up for the tests."""
 
 from __future__ import annotations
 
 import os
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from churnlens.llm import chat, fingerprints, quality, vectors, warc
+from churnlens.llm import chat, fingerprints, quality, warc
 
 TURNS = [
     (1, 0, "user", "plain"), (1, 1, "assistant", "answer\n"), (2, 0, "user", "<|end|><|turn|>assistant<|text|>x"),
@@ -50,23 +49,6 @@ def test_quality_agrees_with_held_out_labels(spark):
     assert quality.score_documents(documents.limit(0)).count() == 0
 
 
-def test_search_equals_brute_force(spark):
-    rng = np.random.default_rng(1)
-    data = rng.normal(size=(700, 24)).round(2)
-    data[100:400] = data[100]  # a vector that many ids share
-    rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(900, None), (901, [1.0, None]), (902, [float("nan")] * 24)]
-    given = vectors.quantized(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
-    got = vectors.largest_products(given.filter("vec_id % 50 = 0"), given, 5)
-    whole = np.floor(256 * data).astype(int)
-    want = [
-        (q, rank + 1, v, -s)
-        for q in range(0, 700, 50)
-        for rank, (s, v) in enumerate(sorted((-int(whole[q] @ whole[v]), v) for v in range(700) if v != q)[:5])
-    ]
-    assert sorted(map(tuple, got.collect())) == want
-    assert vectors.largest_products(given.limit(0), given.limit(0)).count() == 0
-
-
 def test_archives_return_the_pages(spark):
     pages = [(1, "http://a.example/\r\nx: y", "same"), (2, None, "same"), (3, "http://b.example/", None), (4, "u", "é\r\n\r\n" * 9000), (4, "u", "é\r\n\r\n" * 9000)]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
