@@ -8,30 +8,25 @@ coordinate with a probability equal to their weighted Jaccard similarity, and
 the work does not grow with coordinates times shingles: a document of many
 shingles waits a shorter time until all coordinates are hit.
 
-Bands of coordinates bring similar documents together.  In each bucket the
-most central document, which shares buckets with the most others, is compared
-with the rest, exactly: of many edited copies it is the least edited one, and
-the others are closer to it than to each other.  Where that leaves documents
-of different groups in a bucket, the ``HUBS`` next most central ones are
-compared with those outside of their own group, and so on, until no further
-link turns up.  Each time takes work in proportion to the bucket, never to its
-square; buckets of up to ``HUBS + 1`` documents are compared in full.
-
-Larger buckets that still hold several groups are settled exactly.  All their
-shingles are put in one order, those of a single group first and then rare
-ones before frequent ones.  Documents similar enough have a shingle in common
-near the start of both, so only pairs that do are compared.  Links form the
-groups.
+Bands of coordinates bring similar documents together in buckets, and buckets
+that share documents form families.  The shingles of a family are sent to one
+task, once for each document, which finds its groups exactly: one document at
+a time is compared with all others, until all that were not yet compared are
+in one group.  No pairs are written down.
+
+A family of more than ``BLOCK`` shingles is taken apart into its buckets, and
+a bucket that is still larger into blocks.  A few documents that go to every
+block hold the largest group together; the rest is then compared with all
+blocks.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.codes import small_batches
@@ -45,7 +40,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 7
 """A pair of similarity 0.8 shares a band with a probability of 0.999."""
 COORDINATES = BANDS * ROWS
+BLOCK = 1 << 22
+"""Shingles, about, that one task compares."""
 HUBS = 8
+"""Documents that go to every block of a large bucket."""
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -123,76 +121,113 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return out
 
 
-def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the shingles of each pair of texts."""
-    sides = [_copies(*shingles(*text_bytes(x))) for x in (left, right)]
-    pair = np.concatenate([text for text, _ in sides])
-    unit = np.concatenate([unit for _, unit in sides])
-    order = np.lexsort((unit, pair))
-    pair, unit = pair[order], unit[order]
-    both = (pair[1:] == pair[:-1]) & (unit[1:] == unit[:-1])
-    common = np.bincount(pair[1:][both], minlength=len(left))
-    return common / (np.bincount(pair, minlength=len(left)) - common)
+def grouped(
+    units: np.ndarray, lengths: np.ndarray, similarity: float, label: np.ndarray | None = None,
+    asked: np.ndarray | None = None, main: int | None = None,
+) -> np.ndarray:
+    """A label for each set of units, equal for those linked by similarity,
+    directly or through others.
 
-
-def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) that are similar enough."""
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "left"):
-            close = similarities(batch.column("left"), batch.column("right")) >= similarity
-            yield batch.select(["a", "b"]).filter(pa.array(close))
-
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compared, "a bigint, b bigint")
-
-
-def _hopeful(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a, b``) of ``texts`` (``id, group, text``) from different
-    groups, among them all that are similar enough.
-
-    Similar texts have at least ``share`` of their joint weight in common.  So
-    many units must follow the first common one on both sides, itself counted.
+    ``units`` holds all sets, of ``lengths`` each.  ``label`` gives groups
+    that are known already.  Sets in the group ``main``, by default the largest
+    one left, are not compared with each other.  With ``asked`` only pairs
+    that hold one of these are.
     """
-    share = similarity / (1 + similarity)
+    label = np.arange(len(lengths)) if label is None else label.copy()
+    waiting = np.ones(len(lengths), bool) if asked is None else asked.copy()
+    starts = np.cumsum(lengths) - lengths
+    distinct, code = np.unique(units, return_inverse=True)
+    while True:
+        largest = np.bincount(label[waiting]).argmax() if main is None and waiting.any() else main
+        outside = np.flatnonzero(waiting & (label != largest))
+        if not len(outside):
+            return label
+        one = outside[0]
+        waiting[one] = False
+        own = np.zeros(len(distinct), bool)
+        own[code[starts[one] : starts[one] + lengths[one]]] = True
+        common = np.add.reduceat(own[code], starts, dtype=np.int64)
+        close = np.unique(label[common >= similarity * (lengths + lengths[one] - common)])
+        # A known main group keeps its label.
+        label[np.isin(label, close)] = main if main is not None and main in close else close[0]
+
+
+def _compared(cells: DataFrame, similarity: float) -> DataFrame:
+    """``id, other`` for documents found in one group: ``cells`` has rows
+    ``cell, part, id, units`` and compares those of equal cell and part.
+
+    With columns ``group`` and ``main``, and ``asked``, these are known."""
+    again = "asked" in cells.columns
+
+    def found(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id").combine_chunks()
+        lists = table["units"].combine_chunks()
+        ids = np.asarray(table["id"])
+        known = {}
+        if again:
+            groups, label = np.unique(np.append(np.asarray(table["group"]), table["main"][0].as_py()), return_inverse=True)
+            known = {"label": label[:-1], "asked": np.asarray(table["asked"]), "main": int(label[-1])}
+        label = grouped(np.asarray(lists.flatten()), np.asarray(lists.value_lengths()).astype(np.int64), similarity, **known)
+        first = np.full(label.max() + 1, len(ids))
+        np.minimum.at(first, label, np.arange(len(ids)))
+        return pa.table([ids, ids[first[label]]], ["id", "other"])
+
+    return cells.groupBy("cell", "part").applyInArrow(found, "id bigint, other bigint")
+
+
+def _linked_in_parts(members: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
+    """``node, component`` of documents that are too many for one task:
+    ``members`` are rows ``bucket, id, weight``."""
+    spark = members.sparkSession
 
-    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            text, unit = _copies(*shingles(*text_bytes(batch.column("text"))))
-            weight = np.bincount(text, minlength=len(batch))[text]
-            own = batch.select(["id", "group"]).take(pa.array(text))
-            yield pa.record_batch([*own.columns, pa.array(weight), pa.array(unit.view(np.int64))], ["id", "group", "weight", "unit"])
-
-    units = texts.select("id", "group", "text").mapInArrow(weighed, "id bigint, group bigint, weight bigint, unit bigint")
-    spread = units.groupBy("unit").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    of_text = Window.partitionBy("id")
-    # Units of a single group come first in the order and need no rows here.
-    follow = F.count("*").over(of_text) - F.row_number().over(of_text.orderBy("n", "unit")) + 1
-    placed = units.join(spread.filter("low < high").select("unit", "n"), "unit").withColumn("follow", follow)
-    # The slack keeps rounding from losing a pair.
-    longer = placed.filter(F.col("follow") >= similarity * F.col("weight") - 1e-6).alias("longer")
-    shorter = placed.filter(F.col("follow") >= 2 * share * F.col("weight") - 1e-6).alias("shorter")
-    enough = share * (F.col("longer.weight") + F.col("shorter.weight")) - 1e-6
-    near = (
-        (F.col("longer.unit") == F.col("shorter.unit"))
-        & (F.col("longer.group") != F.col("shorter.group"))
-        & (F.col("longer.weight") >= F.col("shorter.weight"))
-        & (F.least("longer.follow", "shorter.follow") >= enough)
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = job_dir(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    blocks = F.ceil(F.sum("weight") / BLOCK).cast("int")
+    sizes = members.groupBy("bucket").agg(blocks.alias("blocks"))
+    dealt = kept(
+        members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "large_buckets"
+    )
+    several = dealt.filter("blocks > 1")
+    hubs = several.groupBy("bucket", F.pmod(F.hash("id"), F.lit(HUBS)).alias("slot")).agg(
+        F.min("id").alias("id"), F.first("blocks").alias("blocks")
+    )
+    everywhere = hubs.select("bucket", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    cells = dealt.select("bucket", "id", "block").unionByName(everywhere).distinct()
+    cells = cells.select(F.col("bucket").alias("cell"), F.col("block").alias("part"), "id").join(shingled, "id")
+    links = kept(_compared(cells, similarity).filter("id != other"), "links")
+    groups = components(links.toDF("a", "b"))
+    if several.isEmpty():
+        return groups
+    named = several.join(groups, several["id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "id"))
+    largest = named.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
+    named = kept(named.join(largest, "bucket").select("bucket", "id", "weight", "blocks", "block", "group", "main"), "named_members")
+    rest = named.filter("group != main")
+    shares = rest.groupBy("bucket").agg(blocks.alias("shares"))
+    rows = named.join(shares, "bucket").withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int"))
+    asked = rows.filter("group != main").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("to"), F.lit(True).alias("asked"))
+    others = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("to"), F.lit(False).alias("asked"))
+    pairs = asked.withColumn("part", F.struct("share", "to")).unionByName(
+        others.withColumn("part", F.struct(F.col("to").alias("share"), F.col("block").alias("to")))
     )
-    a, b = F.col("longer.id"), F.col("shorter.id")
-    return longer.join(shorter, near).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    # A document that meets itself is asked once.
+    cells = pairs.groupBy(F.col("bucket").alias("cell"), "part", "id", "group", "main").agg(F.max("asked").alias("asked")).join(shingled, "id")
+    more = kept(_compared(cells, similarity).filter("id != other"), "links")
+    return components(links.unionByName(more).toDF("a", "b"))
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, group_id`` for every document: the smallest ``doc_id`` that
-    it is linked to, directly or through others, or its own.
+    """``doc_id, group_id`` for every row of ``documents`` (``doc_id, text``):
+    the smallest ``doc_id`` that it is linked to, directly or through others,
+    or its own.
 
     Documents are linked if their texts are equal or their shingles have a
     weighted Jaccard similarity of at least ``similarity`` (0.8 or more for
     the default bands).  A NULL text counts as empty, and empty texts are
-    equal.  Repeated rows give a row each; rows that share a ``doc_id`` but
-    not their text are grouped as one document.
+    equal.  Every text counts, also several under one ``doc_id``; a group in
+    which all ids are NULL has a NULL ``group_id``.
     """
     spark = documents.sparkSession
 
@@ -206,57 +241,40 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
             found = _copies(*shingles(*text_bytes(batch.column("text"))))
             bands = _bands(signatures(*found, len(batch))).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
-            yield pa.record_batch([batch.column("doc_id"), batch.column("copy"), lists], ["doc_id", "copy", "bands"])
+            weight = pa.array(np.bincount(found[0], minlength=len(batch)))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("copy"), weight, lists], ["doc_id", "copy", "weight", "bands"])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            text, unit = _copies(*shingles(*text_bytes(batch.column("text"))))
+            ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+            yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(ends, unit.view(np.int64))], ["id", "units"])
 
     given = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     given = given.withColumn("copy", F.unhex(F.md5("text")))
-    all_signed = kept(given.mapInArrow(signed, "doc_id bigint, copy binary, bands array<bigint>"), "signatures")
-    first = all_signed.groupBy("copy").agg(F.min("doc_id").alias("id"))
-    distinct = all_signed.join(first, (all_signed["copy"] == first["copy"]) & (all_signed["doc_id"] == first["id"]), "left_semi")
-    members = distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = kept(members.join(shared, "bucket").distinct(), "bucket_sizes")
-    # Small buckets are compared in full, so any order of their documents will do.
-    small = members.filter(F.col("size") <= HUBS + 1).select("bucket", "id", "size", F.lit(0).cast("long").alias("central"))
-    central = F.sum("size").over(Window.partitionBy("id"))
-    large = members.filter(F.col("size") > HUBS + 1).select("bucket", "id", "size", central.alias("central"))
-    members = kept(small.unionByName(large), "bucket_members")
-    involved = members.select("id").distinct()
-    texts = kept(
-        given.join(first, (given["copy"] == first["copy"]) & (given["doc_id"] == first["id"]))
-        .select("id", "text").dropDuplicates(["id"]).join(involved, "id", "left_semi"),
-        "compared_texts",
-    )
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("central", "id")).getField("id").alias("hub"))
-    pairs = members.join(hubs, "bucket").filter("id != hub")
-    tested = kept(pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "pairs")
-    links = kept(_linked(tested, texts, similarity), "links")
-    groups = components(links)
-    for attempt in itertools.count():
-        named = members.join(groups, members["id"] == groups["node"], "left").select(
-            "bucket", "id", "size", "central", F.coalesce("component", "id").alias("group")
-        )
-        open_buckets = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-        open_members = kept(named.join(open_buckets.select("bucket"), "bucket"), "open_buckets")
-        order = Window.partitionBy("bucket").orderBy(F.desc("central"), F.desc("id"))
-        chosen = open_members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= (attempt + 1) * HUBS)
-        chosen = chosen.filter(F.col("place") > attempt * HUBS).select("bucket", F.col("id").alias("hub"), F.col("group").alias("hub_group"))
-        pairs = (
-            open_members.join(chosen, "bucket").filter("group != hub_group")
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        )
-        fresh = kept(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = kept(_linked(fresh, texts, similarity), "links")
-        if found.isEmpty():
-            break
-        tested = tested.unionByName(fresh)
-        links = links.unionByName(found)
-        groups = components(links)
-    # Buckets in which each document was a hub, or all others were, are done.
-    unsettled = open_members.filter(F.col("size") > (attempt + 1) * HUBS + 1).select("id", "group").distinct()
-    hopeful = _hopeful(kept(texts.join(unsettled, "id"), "unsettled_texts"), similarity)
-    found = kept(_linked(hopeful.join(tested.unionByName(fresh), ["a", "b"], "left_anti"), texts, similarity), "links")
-    if not found.isEmpty():
-        groups = components(links.unionByName(found))
-    named = first.join(groups, first["id"] == groups["node"], "left").select("copy", F.coalesce("component", "id").alias("group_id"))
-    return all_signed.select("doc_id", "copy").join(named, "copy").select("doc_id", "group_id")
+    rows = given.mapInArrow(signed, "doc_id bigint, copy binary, weight bigint, bands array<bigint>")
+    rows = kept(rows.withColumn("id", F.monotonically_increasing_id()), "signatures")
+    texts = kept(rows.groupBy("copy").agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id")), "distinct_texts")
+
+    banded = rows.select("id", "weight", "bands").join(texts.select("id"), "id", "left_semi")
+    members = banded.select("id", "weight", F.explode("bands").alias("bucket")).repartition("bucket")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    members = kept(members.join(shared.select("bucket", "low"), "bucket"), "bucket_members")
+    families = components(members.select(F.col("id").alias("a"), F.col("low").alias("b")))
+    family = F.coalesce("component", "id").alias("family")
+    involved = members.select("id", "weight").distinct()
+    involved = kept(involved.join(families, involved["id"] == families["node"], "left").select("id", "weight", family), "families")
+    large = involved.groupBy("family").agg(F.sum("weight").alias("size")).filter(F.col("size") > BLOCK)
+
+    wanted = texts.join(involved.select("id"), "id").select("copy", "id")
+    # Of several rows with one text any will do.
+    shingled = kept(given.join(wanted, "copy").select("id", "text").mapInArrow(listed, "id bigint, units array<bigint>").dropDuplicates(["id"]), "shingles")
+    small = involved.join(large, "family", "left_anti").select(F.col("family").alias("cell"), F.lit(0).alias("part"), "id")
+    groups = kept(_compared(small.join(shingled, "id"), similarity), "groups").toDF("node", "component")
+    if not large.isEmpty():
+        apart = members.join(involved.join(large, "family", "left_semi").select("id"), "id", "left_semi")
+        groups = groups.unionByName(_linked_in_parts(apart.select("bucket", "id", "weight").distinct(), shingled, similarity))
+
+    named = texts.join(groups, texts["id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "id"))
+    first = named.groupBy("group").agg(F.min("doc_id").alias("group_id"))
+    return rows.select("doc_id", "copy").join(named.join(first, "group").select("copy", "group_id"), "copy").select("doc_id", "group_id")

@@ -112,3 +112,30 @@ def test_empty_tables_and_clashing_columns(spark):
     none = documents.limit(0)
     for removed in (passages.remove_repeats, lines.remove_repeated_lines, near_duplicates.near_duplicate_groups):
         assert removed(none).count() == 0
+
+
+def test_large_families_are_compared_in_parts(spark, monkeypatch):
+    """Blocks of a few texts give the same groups as one task does."""
+    rng = random.Random(7)
+    texts = []
+    for i in range(160):
+        copy = [f"t{k}" for k in range(200)]
+        for k in rng.sample(range(200), rng.randrange(12)):
+            copy[k] = f"c{i}"
+        texts.append((i, " ".join(copy)))
+    documents = spark.createDataFrame(texts + [(None, texts[3][1]), (1, texts[9][1]), (200, None)], SCHEMA)
+
+    def groups():
+        return sorted(map(str, near_duplicates.near_duplicate_groups(documents).collect()))
+
+    whole = groups()
+    assert 5 < len(set(r.split("group_id=")[1] for r in whole)) < 150
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4000)
+    assert groups() == whole
+
+
+def test_every_text_of_an_id_counts(spark):
+    one, other = (" ".join(f"{c}{k}" for k in range(100)) for c in "ab")
+    rows = [(5, one), (5, other), (7, other + " more"), (None, "x y"), (None, "x y")]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(str, map(tuple, got))) == ["(5, 5)", "(5, 5)", "(7, 5)", "(None, None)", "(None, None)"]
