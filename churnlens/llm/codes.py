@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 """Strings that a worker remembers of one kind before it starts afresh."""
 LONGEST = 64
 """Characters of the longest string that is remembered."""
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 class Remembered(dict):

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.codes import small_batches
+from churnlens.llm.keys import KEY, keyed
 from churnlens.llm.rolling import RollingHashes
 from churnlens.sources.workspace import job_dir
 
@@ -80,36 +81,32 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], reach[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    """``documents`` with a hash that tells rows of one ``doc_id`` apart."""
-    return documents.withColumn("text_hash", F.xxhash64("text"))
-
-
-def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+def repeated_spans(documents: DataFrame, width: int = WIDTH, keep_first: bool = False) -> DataFrame:
     """Spans of bytes that lie in a repeated string of ``width`` bytes:
-    ``doc_id, text_hash, begin, end``, not merged.
+    ``document, text_hash, begin, end``, not merged.
 
-    A string is repeated if it starts anywhere else too, in the same or
-    another text; strings do not cross texts.  ``text_hash`` tells rows with
-    the same ``doc_id`` apart.
+    ``documents`` is what :func:`churnlens.llm.keys.keyed` gives.  A string is
+    repeated if it starts anywhere else too, in the same or another text;
+    strings do not cross texts.  With ``keep_first`` only strings that start
+    earlier too count, in document order.
     """
     spark = documents.sparkSession
-    keyed = _keyed(documents)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             text, start, *numbers, first, second = runs(*text_bytes(batch.column("text")), width)
-            own = batch.select(["doc_id", "text_hash"]).take(pa.array(text))
+            own = batch.select(KEY).take(pa.array(text))
             yield pa.record_batch(
                 [*own.columns, *(x.astype(np.int32) for x in (start, *numbers)), first.view(np.int64), second.view(np.int64)],
-                ["doc_id", "text_hash", "start", "count", "place", "first", "second"],
+                [*KEY, "start", "count", "place", "first", "second"],
             )
 
-    rows = keyed.select("doc_id", "text_hash", "text").mapInArrow(
-        found, "doc_id bigint, text_hash bigint, start int, count int, place int, first bigint, second bigint"
+    rows = documents.select(*KEY, "text").mapInArrow(
+        found, "document bigint, text_hash bigint, start int, count int, place int, first bigint, second bigint"
     )
+    place = F.struct(*KEY, "start")
     groups = rows.groupBy("first").agg(
-        F.count("*").alias("n"), F.min("second").alias("least"), F.max("second").alias("most")
+        F.count("*").alias("n"), F.min("second").alias("least"), F.max("second").alias("most"), F.min(place).alias("earliest")
     )
     path = job_dir(spark, "repeated_runs")
     rows.join(groups.filter("n > 1"), "first").drop("n").withColumn(
@@ -117,36 +114,38 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     ).drop("least", "most").write.parquet(path)
     live = spark.read.parquet(path)
 
-    run_end = (F.col("start") + F.col("count") + (width - 1)).alias("end")
-    span = ["doc_id", "text_hash", F.col("start").alias("begin"), run_end]
-    open_runs = live.filter("not settled")
+    span = [*KEY, F.col("start").alias("begin"), (F.col("start") + F.col("count") + (width - 1)).alias("end")]
+    settled, open_runs = live.filter("settled"), live.filter("not settled").drop("earliest")
     kinds = open_runs.groupBy("first", "second").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "count", "place")).alias("run")
+        F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "count", "place")).alias("run")
     )
-    copied = open_runs.join(kinds.filter("n > 1").select("first", "second"), ["first", "second"])
-    windows = _opened(keyed, kinds.select("run.*", "first", (F.col("n") == 1).alias("single")), width)
+    several = kinds.filter("n > 1").select("first", "second", F.struct("run.document", "run.text_hash", "run.start").alias("earliest"))
+    copied = open_runs.join(several, ["first", "second"])
+    windows = _opened(documents, kinds.select("run.*", "first", (F.col("n") == 1).alias("single")), width)
     # Equal windows hold the first digit at the same place, so neighbours can
     # travel together.
     together = windows.repartition("first", "part").select(
-        "doc_id", "text_hash", "first", "part", "single", "start", F.posexplode("lasts").alias("after", "last")
+        *KEY, "first", "part", "single", "start", F.posexplode("lasts").alias("after", "last")
     ).withColumn("start", F.col("start") + F.col("after"))
-    equal = F.count("*").over(Window.partitionBy("first", "part", "last"))
-    matched = together.withColumn("equal", equal).filter("single and equal > 1")
+    same = Window.partitionBy("first", "part", "last")
+    if keep_first:
+        settled, copied = settled.filter(place > F.col("earliest")), copied.filter(place > F.col("earliest"))
+        matched = together.withColumn("earliest", F.min(place).over(same)).filter(place > F.col("earliest"))
+    else:
+        matched = together.withColumn("equal", F.count("*").over(same)).filter("single and equal > 1")
     return (
-        live.filter("settled").select(*span)
-        .unionByName(copied.select(*span))
-        .unionByName(matched.select("doc_id", "text_hash", F.col("start").alias("begin"), (F.col("start") + width).alias("end")))
+        settled.select(*span).unionByName(copied.select(*span))
+        .unionByName(matched.select(*KEY, F.col("start").alias("begin"), (F.col("start") + width).alias("end")))
     )
 
 
-def _opened(keyed: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+def _opened(documents: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """The windows of the ``chosen`` runs, up to 16 neighbours in a row, with
     the last digit of each.
 
     The texts are joined just as for the removal, so both use one shuffle.
     """
-    lists = chosen.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "count", "place", "first", "single")).alias("runs")
-    )
+    lists = chosen.groupBy(*KEY).agg(F.collect_list(F.struct("start", "count", "place", "first", "single")).alias("runs"))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -166,25 +165,25 @@ def _opened(keyed: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
                 continue
             new = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (part[1:] != part[:-1])))
             lasts = pa.ListArray.from_arrays(np.append(new, len(run)).astype(np.int32), last.view(np.int64))
-            own = batch.select(["doc_id", "text_hash"]).take(pa.array(text[run[new]]))
+            own = batch.select(KEY).take(pa.array(text[run[new]]))
             of = pa.array(run[new])
             yield pa.record_batch(
                 [*own.columns, begin[new].astype(np.int32), first.take(of), part[new].astype(np.int32), lasts, single.take(of)],
-                ["doc_id", "text_hash", "start", "first", "part", "lasts", "single"],
+                [*KEY, "start", "first", "part", "lasts", "single"],
             )
 
-    return keyed.join(lists, ["doc_id", "text_hash"], "left").mapInArrow(
-        opened, "doc_id bigint, text_hash bigint, start int, first bigint, part int, lasts array<bigint>, single boolean"
+    return documents.join(lists, KEY, "left").select(*KEY, "text", "runs").mapInArrow(
+        opened, "document bigint, text_hash bigint, start int, first bigint, part int, lasts array<bigint>, single boolean"
     )
 
 
-def _with_spans(documents: DataFrame, width: int) -> DataFrame:
-    """``documents`` with their repeated spans as a list, begin and end of each
-    in the upper and lower half of an integer."""
-    lists = repeated_spans(documents, width).groupBy("doc_id", "text_hash").agg(
+def _with_spans(documents: DataFrame, width: int, keep_first: bool = False) -> DataFrame:
+    """Keyed ``documents`` with their repeated spans as a list, begin and end
+    of each in the upper and lower half of an integer."""
+    lists = repeated_spans(documents, width, keep_first).groupBy(*KEY).agg(
         F.collect_list(F.shiftleft(F.col("begin").cast("long"), 32) + F.col("end")).alias("spans")
     )
-    return _keyed(documents).join(lists, ["doc_id", "text_hash"], "left")
+    return documents.join(lists, KEY, "left")
 
 
 def _kept(text: bytes, spans: pa.ListScalar) -> tuple[bytes, int]:
@@ -215,17 +214,20 @@ def digest_without_repeats(documents: DataFrame, width: int = WIDTH) -> DataFram
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], names)
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    return _with_spans(documents.select("doc_id", "text"), width).select("doc_id", "text", "spans").mapInArrow(
+    given = keyed(documents.select("doc_id", "text"))
+    return _with_spans(given, width).select("row.doc_id", "text", "spans").mapInArrow(
         digested, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     )
 
 
-def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
+def remove_repeats(documents: DataFrame, width: int = WIDTH, keep_first: bool = False) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``.
 
-    A character of several bytes that a passage ends in goes as a whole.
-    Texts without repeated passages, and NULL, stay as they are; so do all
-    other columns.
+    Every copy goes, or with ``keep_first`` every one but the first in
+    document order (``doc_id``, NULL last, then place in the text); rows that
+    are equal in id and text then count as one document.  A character of
+    several bytes that a passage ends in goes as a whole.  Texts without
+    repeated passages, and NULL, stay as they are; so do all other columns.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,8 +236,9 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
                 text.as_py() if not spans.is_valid else _kept(text.as_py().encode(), spans)[0].decode(errors="ignore")
                 for text, spans in zip(batch.column("text"), batch.column("spans"))
             ]
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).select(names)
+            yield pa.record_batch([batch.column("others"), pa.array(texts, pa.string())], ["others", "text"])
 
-    names = documents.columns
-    return _with_spans(documents, width).select(*names, "spans").mapInArrow(cut, documents.schema)
+    rest = F.struct(*(F.col("row")[c].alias(c) for c in documents.columns if c != "text")).alias("others")
+    marked = _with_spans(keyed(documents), width, keep_first).select(rest, "text", "spans")
+    done = marked.mapInArrow(cut, marked.select("others", "text").schema)
+    return done.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in documents.columns))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.codes import small_batches
@@ -33,27 +33,49 @@ LEAST = 0.5
 """Documents that score less are rejected."""
 
 
-def _share(text: Column, characters: str) -> Column:
-    """The share of ``characters`` in ``text``."""
-    rest = F.char_length(F.translate(text, characters, ""))
-    return 1 - rest / F.greatest(F.char_length(text), F.lit(1))
+SYMBOLS = "!#$%&*+/<=>@[]^_`{|}~\\"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+HEURISTICS = {
+    "symbols": ((0, 0.005), (0, 0.02)),
+    "capitals": ((0.001, 0.08), (0, 0.25)),
+    "sentences": ((0.04, 0.2), (0.005, 0.5)),
+    "word_length": ((4.5, 6.8), (3, 9)),
+    "variety": ((0.5, 1), (0.3, 1)),
+}
+"""What each heuristic takes for good text, and for fair text."""
 
 
-def _vote(value: Column, good: tuple[float, float], fair: tuple[float, float]) -> Column:
-    """1 within ``good``, -1 outside of ``fair``, 0 between."""
-    return F.when(value.between(*good), 1).when(value.between(*fair), 0).otherwise(-1)
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text's number and a hash of every word between blanks."""
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    blank = np.append(data <= 32, True)
+    begin = np.flatnonzero(~blank[:-1] & (np.append(True, blank[:-1])[:-1] | edge[:-1]))
+    end = np.flatnonzero(~blank[:-1] & (blank[1:] | edge[1:])) + 1
+    return np.searchsorted(offsets, begin, side="right") - 1, RollingHashes(data).of(begin, end)
 
 
-def votes(text: Column) -> dict[str, Column]:
-    """What each heuristic says of a text: 1 good, -1 bad, 0 no opinion."""
-    words = F.split(text, r"\s+")
-    return {
-        "symbols": _vote(_share(text, "!#$%&*+/<=>@[]^_`{|}~\\"), (0, 0.005), (0, 0.02)),
-        "capitals": _vote(_share(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), (0.001, 0.08), (0, 0.25)),
-        "sentences": _vote(_share(text, ".?!") * F.char_length(text) / F.size(words), (0.04, 0.2), (0.005, 0.5)),
-        "word_length": _vote(F.char_length(text) / F.size(words), (4.5, 6.8), (3, 9)),
-        "variety": _vote(F.size(F.array_distinct(words)) / F.size(words), (0.5, 1), (0.3, 1)),
-    }
+def votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What each heuristic (column) says of each text (row): 1 good, -1 bad,
+    0 no opinion."""
+
+    def count(found: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(found))[offsets])
+
+    chars = np.maximum(count(data & 0xC0 != 0x80), 1)
+    symbols, capitals, ends = (count(np.isin(data, np.frombuffer(c.encode(), np.uint8))) for c in (SYMBOLS, CAPITALS, ".?!"))
+    text, word = _words(data, offsets)
+    order = np.lexsort((word, text))
+    text, word = text[order], word[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (word[1:] != word[:-1]))[: len(text)]
+    words = np.maximum(np.bincount(text, minlength=len(chars)), 1)
+    distinct = np.maximum(np.bincount(text[new], minlength=len(chars)), 1)
+    values = [symbols / chars, capitals / chars, ends / words, chars / words, distinct / words]
+    out = np.zeros((len(chars), len(values)), np.int8)
+    for column, value, (good, fair) in zip(out.T, values, HEURISTICS.values()):
+        column[(value < fair[0]) | (value > fair[1])] = -1
+        column[(value >= good[0]) & (value <= good[1])] = 1
+    return out
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -88,12 +110,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
     code = data[: max(0, n - 2)].astype(np.uint32) * 65536 + data[1 : max(1, n - 1)][: max(0, n - 2)].astype(np.uint32) * 256 + data[2:]
     whole = text[: len(code)] == text[2:]
     yield text[: len(code)][whole], ((code * np.uint32(2654435761)) >> np.uint32(22))[whole].astype(np.int64)
-    blank = np.append(data <= 32, True)
-    edge = np.zeros(n + 1, bool)
-    edge[offsets] = True
-    begin = np.flatnonzero(~blank[:-1] & (np.append(True, blank[:-2]) [: n] | edge[:-1]))
-    end = np.flatnonzero(~blank[:-1] & (blank[1:] | edge[1:])) + 1
-    word, owner = RollingHashes(data).of(begin, end), text[begin]
+    owner, word = _words(data, offsets)
     order = np.lexsort((word, owner))
     again = np.append(False, (word[order][1:] == word[order][:-1]) & (owner[order][1:] == owner[order][:-1])) if len(order) else order.astype(bool)
     gap = np.zeros(len(order))
@@ -135,30 +152,35 @@ def fitted(rows: np.ndarray, good: np.ndarray, ridge: float = 1e-5, rounds: int
 def train(documents: DataFrame, training: int = TRAINING) -> Scorer:
     """Learn a scorer from the votes on all ``documents`` and the texts of
     about ``training`` of them.  Without documents every text scores 0.5."""
-    given = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ballots = [vote.alias(name) for name, vote in votes(F.col("text")).items()]
-    names = list(votes(F.col("text")))
-    counted = given.select(*ballots).groupBy(*names).count().collect()
-    if not counted:
+    names = list(HEURISTICS)
+    kinds = ", ".join(f"{k} tinyint" for k in names)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            patterns, counts = np.unique(votes(*text_bytes(batch.column("text"))), axis=0, return_counts=True)
+            yield pa.record_batch([*map(pa.array, patterns.T.copy()), pa.array(counts)], [*names, "count"])
+
+    found = documents.select("text").mapInArrow(counted, f"{kinds}, count bigint")
+    table = np.array([list(row) for row in found.groupBy(*names).agg(F.sum("count")).collect()])
+    if not len(table):
         return Scorer(np.zeros(TRIGRAMS + GAPS), 0.0)
-    table = np.array([list(row) for row in counted])
     patterns, counts = table[:, :-1], table[:, -1]
     good = posteriors(patterns, counts)
     share = min(1.0, training / counts.sum())
-    chosen = given.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    chosen = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             n, width = len(batch), TRIGRAMS + GAPS
+            data = text_bytes(batch.column("text"))
             rows = np.zeros(n * width)
-            for owner, feature in features(*text_bytes(batch.column("text"))):
+            for owner, feature in features(*data):
                 weight = 1 / np.maximum(np.bincount(owner, minlength=n), 1)
                 rows += np.bincount(owner * width + feature, weight[owner], n * width)
             lists = pa.ListArray.from_arrays(np.arange(0, n * width + 1, width, dtype=np.int32), rows.astype(np.float32))
-            yield pa.record_batch([*batch.columns[1:], lists], [*names, "shares"])
+            yield pa.record_batch([*map(pa.array, votes(*data).T.copy()), lists], [*names, "shares"])
 
-    kinds = ", ".join(f"{k} int" for k in names)
-    sample = chosen.select("text", *ballots).mapInArrow(described, f"{kinds}, shares array<float>").toArrow()
+    sample = chosen.select("text").mapInArrow(described, f"{kinds}, shares array<float>").toArrow()
     chance = {tuple(p): g for p, g in zip(patterns.tolist(), good)}
     cast = zip(*(sample.column(k).to_pylist() for k in names))
     shares = np.asarray(sample.column("shares").combine_chunks().flatten()).reshape(len(sample), -1)

@@ -29,6 +29,8 @@ from churnlens.sources.workspace import job_dir
 GAP = 64 * 1024
 """Unwanted bytes that a read may pass over to save a request."""
 LARGEST_READ = 8 * 1024 * 1024
+TASK_BYTES, LEAST_TASK_BYTES = 32 * 1024 * 1024, 1024 * 1024
+"""Compressed bytes that a task reads; fewer where cores would be idle."""
 CAPTURED = "2000-01-01T00:00:00Z"
 
 INDEX = "file string, offset bigint, length bigint, url string, digest string, page_id bigint"
@@ -177,9 +179,12 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
 
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    size = index.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-size // TASK_BYTES), min(cores, -(-size // LEAST_TASK_BYTES)), 1)
     return (
         index.select("folder", "file", "offset", "length")
-        .repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+        .repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
         .mapInArrow(
             read,
             "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string,"

@@ -104,7 +104,8 @@ def test_single_repeated_lines_go(spark):
 
 def test_empty_tables_and_clashing_columns(spark):
     documents = spark.createDataFrame(_texts(), SCHEMA)
-    extra = documents.withColumns({c: F.lit(1) for c in ("start", "rank", "n", "first", "copy", "id", "line")})
+    clashing = ("start", "rank", "n", "first", "copy", "id", "line", "text_hash", "spans", "row", "document", "places", "others", "col1")
+    extra = documents.withColumns({c: F.lit(1) for c in clashing})
     assert passages.remove_repeats(extra).columns == extra.columns
     assert passages.remove_repeats(extra).count() == extra.count()
     assert lines.remove_repeated_lines(extra).count() == extra.count()
@@ -139,3 +140,37 @@ def test_every_text_of_an_id_counts(spark):
     rows = [(5, one), (5, other), (7, other + " more"), (None, "x y"), (None, "x y")]
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(str, map(tuple, got))) == ["(5, 5)", "(5, 5)", "(7, 5)", "(None, None)", "(None, None)"]
+
+
+def test_first_copies_of_passages_stay(spark):
+    """Windows that start earlier too go, all others stay."""
+    texts, width = [(i, t) for i, t in _texts() if i is not None], 40
+    texts = list({i: (i, t) for i, t in texts}.values())
+    seen, want = set(), {}
+    for doc_id, text in texts:
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - width + 1):
+            if data[i : i + width] in seen:
+                gone[i : i + width] = b"\1" * width
+            seen.add(data[i : i + width])
+        want[doc_id] = bytes(b for b, g in zip(data, gone) if not g).decode(errors="ignore")
+    got = passages.remove_repeats(spark.createDataFrame(texts, SCHEMA), width, keep_first=True).collect()
+    assert {r.doc_id: r.text or "" for r in got} == want
+
+
+def test_rows_without_an_id_lose_their_repeats(spark):
+    line = "a line that two documents share"
+    documents = spark.createDataFrame([(None, f"{line}\none"), (3, f"{line}\ntwo"), (None, None)], SCHEMA)
+    assert sorted(str(r.text) for r in lines.remove_repeated_lines(documents).collect()) == ["None", f"{line}\ntwo", "one"]
+    assert sorted(str(r.text) for r in passages.remove_repeats(documents, 20).collect()) == ["None", "one", "two"]
+
+
+def test_runs_know_what_they_copy(spark):
+    """The whole passage counts as one run, though its last line also stands
+    alone before it."""
+    passage = [f"line {i}" for i in range(11)]
+    texts = [(0, "line 3\nx"), (1, "\n".join(passage)), (2, "\n".join(["y", *passage, "z"]))]
+    documents = spark.createDataFrame(texts, SCHEMA)
+    got = {r.doc_id: (r.text, r.removed_lines, r.removed_runs) for r in lines.remove_repeated_lines(documents).collect()}
+    assert got == {0: (texts[0][1], 0, 0), 1: ("\n".join(passage[:3] + passage[4:]), 1, 1), 2: ("y\nz", 11, 1)}
