@@ -21,3 +21,27 @@ def test_rows_of_repeated_and_missing_ids_survive_once(spark, tmp_path):
     lengths = [(r.doc_id, r.length) for r in packed if r.doc_id in (twice, None)]
     assert sorted(str(i) for i, _ in lengths) == sorted([str(twice), "None"])
     assert all(length > 200 for _, length in lengths)
+
+
+def _documents(spark, path, texts):
+    """Write made-up texts with columns that have names of the stages' own."""
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    rows.withColumns({c: F.lit("own") for c in ("keep", "quality", "removed_lines", "row_number", "others", "c0")}).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_removed_passages_stand_once(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [(i, f"start {i} of {i * i} {passage} end {i}") for i in range(1, 6)]
+    docs = _documents(spark, str(tmp_path / "docs"), texts)
+    got = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
+    assert sum(passage in r.text for r in got) == 1
+    assert all(f"start {r.doc_id} of" in r.text and r.n_chars == len(r.text) for r in got)
+
+
+def test_stages_keep_all_columns(spark, tmp_path):
+    docs = _documents(spark, str(tmp_path / "docs"), [(1, "One line.\nAnother line."), (2, "One line.\nA third."), (None, None)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, "")
+        assert out.dtypes == docs.dtypes
+        assert {r.keep for r in out.collect()} <= {"own"}
