@@ -16,21 +16,33 @@ from churnlens.llm import lines, near_duplicates, packing, passages, quality
 from churnlens.sources.workspace import job_dir
 
 
-def _with_lengths(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``n_chars`` as the length of the text now."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
-    return docs.select(*columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, others``, all other columns in one, so that a stage can
+    add columns of any name."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    others = F.struct(*(F.col(c).alias(f"c{i}") for i, c in enumerate(rest))) if rest else F.lit(0)
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`_packed` put away, with ``n_chars`` as the
+    length of the text now."""
+    rest = [c for c in columns if c not in ("doc_id", "text")]
+    found = {c: F.col("others")[f"c{i}"] for i, c in enumerate(rest)}
+    found |= {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in found:
+        found["n_chars"] = F.char_length("text").cast("long")
+    return docs.select(*(found[c].alias(c) for c in columns))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the quality scorer rejects."""
-    return quality.score_documents(docs).filter("keep").select(*docs.columns)
+    return _unpacked(quality.score_documents(_packed(docs)).filter("keep"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete later copies of repeated runs of lines from the texts."""
-    return _with_lengths(lines.remove_repeated_lines(docs), docs.columns)
+    return _unpacked(lines.remove_repeated_lines(_packed(docs)), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     ``doc_id`` can be repeated or NULL.
     """
     path = job_dir(spark, "numbered_documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    _packed(docs).withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
     groups = near_duplicates.near_duplicate_groups(numbered.select(F.col("row_number").alias("doc_id"), "text"))
     ids = numbered.select("row_number", "doc_id")
@@ -50,12 +62,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
         groups.withColumnRenamed("doc_id", "row_number").join(ids, "row_number")
         .groupBy("group_id").agg(F.min(order).getField("row_number").alias("row_number"))
     )
-    return numbered.join(first, "row_number", "left_semi").select(*docs.columns)
+    return _unpacked(numbered.join(first, "row_number", "left_semi"), docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 200 repeated bytes or more out of the texts."""
-    return _with_lengths(passages.remove_repeats(docs), docs.columns)
+    """Cut later copies of passages of 200 bytes or more out of the texts; the
+    first copy stays."""
+    return _unpacked(passages.remove_repeats(_packed(docs), keep_first=True), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
