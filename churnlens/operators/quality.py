@@ -117,7 +117,7 @@ def input_quality_checks(tables: Tables, as_of: str = AS_OF) -> DataFrame:
 
 
 def usage_dedup(usage: DataFrame) -> DataFrame:
-    """One row per distinct ``usage_id``; rows sharing an id are copies, so
-    any of them is kept.  Deduplication aggregates map-side, so a group of
-    many copies collapses before the shuffle."""
-    return usage.dropDuplicates(["usage_id"])
+    """One row per distinct ``usage_id``.  Rows sharing an id are copies in
+    every column, so the whole rows are made distinct, which needs no sort.
+    A group of many copies collapses before the shuffle."""
+    return usage.distinct()

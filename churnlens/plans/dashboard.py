@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import churn, cohorts, filters, findings, quality, revenue, signals
 from churnlens.operators.survival import subscription_survival_curve
+from churnlens.plans import reference_sql
 from churnlens.sources.tables import Tables, load_table, read_tables
 from churnlens.sources.views import run_sql
 
@@ -106,25 +107,20 @@ def orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.orphan_rows(read_tables(spark, base_dir))
 
 
-CHURN_BY_PLAN_SQL = """
-SELECT plan_tier,
-       count_if(churn_flag) AS churned,
-       count(*) AS total,
-       round(avg(CAST(churn_flag AS DOUBLE)) * 100.0D * 10.0D, 0) / 10.0D AS churn_rate
-FROM accounts
-GROUP BY plan_tier
-ORDER BY churn_rate DESC NULLS LAST, plan_tier ASC NULLS LAST
-"""
-"""An example statement over the registered views: churn rate by plan."""
+def sql_over_views(spark: SparkSession, base_dir: str, statement: str | None = None) -> DataFrame:
+    """Register the five prepared tables as views and run ``statement``; the
+    default one sums up all five by plan tier."""
+    return run_sql(spark, read_tables(spark, base_dir).as_dict(), statement or reference_sql("sql_over_views"))
 
 
-def sql_over_views(spark: SparkSession, base_dir: str, statement: str = CHURN_BY_PLAN_SQL) -> DataFrame:
-    """Register the five prepared tables as views and run ``statement``."""
-    return run_sql(spark, read_tables(spark, base_dir).as_dict(), statement)
-
-
-def dashboard_datasets(tables: Tables) -> dict[str, DataFrame]:
-    """Every chart, card and table dataset of the five dashboard tabs."""
+def dashboard_datasets(
+    tables: Tables,
+    plans: Sequence | None = None,
+    countries: Sequence | None = None,
+    referrals: Sequence | None = None,
+) -> dict[str, DataFrame]:
+    """Every chart, card and table dataset of the five dashboard tabs.  The
+    filter lists change the account cards only, as on the page."""
     a, s, e, u, t = (
         tables.accounts,
         tables.subscriptions,
@@ -157,7 +153,7 @@ def dashboard_datasets(tables: Tables) -> dict[str, DataFrame]:
         "support_vs_churn": svc,
     }
     return {
-        "header_kpis": filters.header_kpis(a, s),
+        "header_kpis": filters.header_kpis(a, s, plans, countries, referrals),
         "filter_options": filters.filter_options(a),
         "churn_reasons": shared["churn_reasons"],
         "churn_by_plan": shared["churn_by_plan"],
@@ -183,13 +179,20 @@ def dashboard_datasets(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole dashboard run as one DataFrame of ``dataset, row`` pairs,
-    each row a JSON object, so a single action produces every dataset.
+def dashboard_refresh(
+    spark: SparkSession,
+    base_dir: str,
+    plans: Sequence | None = None,
+    countries: Sequence | None = None,
+    referrals: Sequence | None = None,
+) -> DataFrame:
+    """The whole dashboard run for a filter selection as one DataFrame of
+    ``dataset, row`` pairs, each row a JSON object, so a single action produces
+    every dataset.
 
     Each dataset is a small aggregate; the union runs them as one job.
     """
-    datasets = dashboard_datasets(read_tables(spark, base_dir))
+    datasets = dashboard_datasets(read_tables(spark, base_dir), plans, countries, referrals)
     parts = [
         df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"))
         for name, df in datasets.items()

@@ -7,16 +7,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import alerts, lifetime, risk
-from churnlens.sources.tables import read_tables
+from churnlens.sources.tables import last_change, read_tables
 
 log = logging.getLogger(__name__)
 
 
+_trained: dict[tuple, risk.RiskModel] = {}
+
+
 def fit_churn_risk(spark: SparkSession, base_dir: str) -> risk.RiskModel:
-    """Train the risk model on the data set in ``base_dir``."""
-    t = read_tables(spark, base_dir)
-    signals = risk.account_signals(t.accounts, t.subscriptions, t.feature_usage, t.support_tickets)
-    return risk.train_churn_risk(signals)
+    """The risk model of the data set in ``base_dir``.
+
+    All reports of a session share one training, until an export changes.
+    """
+    key = (spark.sparkContext.applicationId, base_dir, last_change(spark, base_dir))
+    if key not in _trained:
+        t = read_tables(spark, base_dir)
+        signals = risk.account_signals(t.accounts, t.subscriptions, t.feature_usage, t.support_tickets)
+        _trained.clear()  # one model at a time
+        _trained[key] = risk.train_churn_risk(signals)
+    return _trained[key]
 
 
 def churn_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:

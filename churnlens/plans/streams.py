@@ -25,9 +25,9 @@ def _run_complete(
     root = job_dir(spark, job, run_id)
     out, checkpoint = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     stream = file_stream(spark, table_path(base_dir, table), SCHEMAS[table], max_files_per_trigger=max_files)
-    query = aggregates.start_complete(build(stream), out, checkpoint)
-    query.awaitTermination()
-    return versions.read_latest(spark, out)
+    result = build(stream)
+    aggregates.start_complete(result, out, checkpoint).awaitTermination()
+    return versions.read_before(spark, out, result.schema)
 
 
 def usage_daily_stream(

@@ -53,6 +53,18 @@ def detect_format(spark: SparkSession, base_dir: str, name: str) -> str:
     return "parquet"
 
 
+def last_change(spark: SparkSession, base_dir: str) -> tuple[int, ...]:
+    """When the export of each table in ``base_dir`` last changed, in
+    milliseconds, and its size in bytes."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    out: list[int] = []
+    for name in loaders.LOADERS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name, detect_format(spark, base_dir, name)))
+        fs = path.getFileSystem(conf)
+        out += [fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()]
+    return tuple(out)
+
+
 def load_table(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Load one named table of the data set in ``base_dir``; the export may
     be ``<name>.parquet`` or ``<name>.csv`` (a file or a folder of parts)."""

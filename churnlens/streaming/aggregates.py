@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.columns import month_start
-from churnlens.streaming.sources import versioned_each_batch
+from churnlens.streaming.versions import write_batch
 
 LATENESS = "7 days"
 """A usage row counts only when logged at most this long after its day starts."""
@@ -69,13 +69,17 @@ def churn_events_monthly(events: DataFrame) -> DataFrame:
 def start_complete(
     aggregate: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, committing the full
-    result as a new version of the table at ``table_path`` after every
-    micro-batch."""
+    """Run a streaming aggregate in complete mode, writing the full result as
+    a new version of the table at ``table_path`` after every micro-batch."""
+    spark = aggregate.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(spark, table_path, batch_id, batch)
+
     writer = (
         aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(versioned_each_batch(table_path))
+        .foreachBatch(write)
     )
     if name:
         writer = writer.queryName(name)

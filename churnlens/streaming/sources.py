@@ -1,4 +1,4 @@
-"""Streaming reads of the raw exports and a replay-safe table sink."""
+"""Streaming reads of the raw exports."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from churnlens.streaming.versions import write_version
-
 _GLOB_CHARS = re.compile(r"([\[\]{}*?\\])")
 
 
@@ -41,17 +39,3 @@ def file_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     is_file = os.path.isfile(path) or (not os.path.isdir(path) and os.path.splitext(path)[1] != "")
     return reader.load(_as_glob(path) if is_file else path)
-
-
-def versioned_each_batch(table: str):
-    """A ``foreachBatch`` function that commits each batch's rows as a new
-    version of the table at ``table`` (see :mod:`churnlens.streaming.versions`).
-
-    Used with complete output mode, where every batch carries the whole
-    result: a replayed batch that was already committed is skipped, so the
-    table is right after a restart and nothing is ever overwritten.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.sparkSession, table, batch_id, batch)
-
-    return write

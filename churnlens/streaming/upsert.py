@@ -1,23 +1,14 @@
 """A per-subscription usage summary kept current batch by batch.
 
-Each micro-batch of new usage rows is merged into the summary by
-``subscription_id``.  Copies of a usage row are dropped by the stream's
-own de-duplication state, so a ``usage_id`` seen in any earlier batch adds
-nothing.  The summary after each batch is committed as a new version of
-the table (:mod:`churnlens.streaming.versions`), so the applied batch ids
-are recorded, a replayed batch that was committed is skipped, and one that
-failed before its commit is written again as a new attempt.  Readers take
-the highest committed version.
-
-The table is split into hash buckets of ``subscription_id``.  A batch
-reads and rewrites only the buckets its rows fall in; every other bucket's
-folder is carried into the new version unchanged, so the cost of a batch
-grows with the batch, not with the whole summary.
-
-The stored table is keyed by (subscription, feature name): sums and the
-latest date per pair.  Later batches add to their pairs, and the published
-summary groups the pairs by subscription, so the distinct feature count is
-a count of pairs -- no sets are collected.
+Each micro-batch of new usage rows is summed up by subscription and merged
+into the summary, which is written as a new version of its table
+(:mod:`churnlens.streaming.versions`).  The folders of the table record which
+batches were applied; a replayed one changes nothing.  Copies of a usage row
+are dropped by the stream's own de-duplication state, so a ``usage_id`` seen in
+any earlier batch adds nothing.
+
+The summary keeps the names of the features used, at most as many as the
+product has, so that later batches can add to them.
 """
 
 from __future__ import annotations
@@ -29,103 +20,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.streaming import versions
 
-PAIR_SCHEMA = T.StructType(
+SUMMARY = T.StructType(
     [
         T.StructField("subscription_id", T.LongType()),
-        T.StructField("feature_name", T.StringType()),
         T.StructField("total_usage", T.LongType()),
+        T.StructField("features", T.ArrayType(T.StringType())),
         T.StructField("errors", T.LongType()),
         T.StructField("last_usage_date", T.DateType()),
     ]
 )
-"""The stored table: one row per subscription and feature name (NULL a
-name of its own)."""
+"""The stored table: one row per subscription."""
 
 
-def committed_batches(spark: SparkSession, table: str) -> list[int]:
+def applied_batches(spark: SparkSession, table: str) -> list[int]:
     """Ids of the batches applied to the summary at ``table``."""
-    return sorted(versions.committed(spark, table))
+    return sorted(versions.written(spark, table))
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The summary as of the last committed batch, in its public shape:
-    ``subscription_id, total_usage, unique_features, errors, last_usage_date``."""
-    pairs = versions.read_latest(spark, table, PAIR_SCHEMA)
-    return pairs.groupBy("subscription_id").agg(
-        F.sum("total_usage").cast("long").alias("total_usage"),
-        F.count("feature_name").alias("unique_features"),
-        F.sum("errors").cast("long").alias("errors"),
-        F.max("last_usage_date").alias("last_usage_date"),
+    """The summary as of the last batch: ``subscription_id, total_usage,
+    unique_features, errors, last_usage_date``."""
+    return versions.read_before(spark, table, SUMMARY).select(
+        "subscription_id", "total_usage", F.size("features").cast("long").alias("unique_features"), "errors", "last_usage_date"
     )
 
 
-def _batch_pairs(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("subscription_id", "feature_name").agg(
-        F.sum("usage_count").alias("total_usage"),
-        F.sum("error_count").alias("errors"),
-        F.max("usage_date").alias("last_usage_date"),
+def _summed(rows: DataFrame, features) -> DataFrame:
+    return rows.groupBy("subscription_id").agg(
+        F.sum("total_usage").cast("long").alias("total_usage"), features.alias("features"),
+        F.sum("errors").cast("long").alias("errors"), F.max("last_usage_date").alias("last_usage_date"),
     )
 
 
-def _add(a: str, b: str):
-    left, right = F.col(f"old.{a}"), F.col(f"new.{b}")
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(left + right)
-
-
-BUCKETS = 64
-"""Hash buckets of the summary; size them so one bucket is a few hundred MB."""
-
+def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> bool:
+    """Merge one batch of distinct new usage rows into the summary; False,
+    changing nothing, when the batch was applied before."""
+    new = rows.select(
+        "subscription_id", F.col("usage_count").alias("total_usage"), "feature_name", F.col("error_count").alias("errors"),
+        F.col("usage_date").alias("last_usage_date"),
+    )
+    # The batch is reduced by itself, so a busy subscription adds one row.
+    both = versions.read_before(spark, table, SUMMARY, batch_id).unionByName(_summed(new, F.collect_set("feature_name")))
+    merged = _summed(both, F.array_distinct(F.flatten(F.collect_list("features"))))
+    return versions.write_batch(spark, table, batch_id, merged)
 
-def merge_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int, buckets: int = BUCKETS) -> bool:
-    """Merge one batch of distinct new usage rows into the summary.
 
-    Returns False, changing nothing, when the batch was already applied.
-    ``buckets`` must stay the same for the life of the table; another number
-    raises an error.
-    """
-    done = versions.committed(spark, table)
-    if batch_id in done:
-        return False
-    previous = [b for b in done if b < batch_id]
-    carried = versions.version_paths(spark, done[max(previous)]) if previous else {}
-    if carried:
-        bucket = versions.bucket_of("subscription_id", buckets)
-        stored = versions.bucket_count(spark, done[max(previous)])
-        if stored is None:  # an older marker: each bucket's rows must belong there
-            other = any(not versions.read_paths(spark, [p], PAIR_SCHEMA).filter(bucket != b).isEmpty() for b, p in carried.items())
-        else:
-            other = stored != buckets
-        if other:
-            raise ValueError(f"the table at {table} was written with another number of buckets than {buckets}")
-    new = _batch_pairs(rows).withColumn("bucket", versions.bucket_of("subscription_id", buckets)).persist()
-    try:
-        # At most ``buckets`` small integers reach the driver.
-        touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
-        old = versions.read_paths(spark, [carried[b] for b in touched if b in carried], PAIR_SCHEMA)
-        same = F.col("old.subscription_id").eqNullSafe(F.col("new.subscription_id")) & F.col(
-            "old.feature_name"
-        ).eqNullSafe(F.col("new.feature_name"))
-        # Matched pairs have equal keys on both sides; an unmatched pair has
-        # NULLs on the other side, so coalescing picks its own keys.
-        merged = old.alias("old").join(new.drop("bucket").alias("new"), same, "full_outer").select(
-            F.coalesce(F.col("old.subscription_id"), F.col("new.subscription_id")).alias("subscription_id"),
-            F.coalesce(F.col("old.feature_name"), F.col("new.feature_name")).alias("feature_name"),
-            _add("total_usage", "total_usage").cast("long").alias("total_usage"),
-            _add("errors", "errors").cast("long").alias("errors"),
-            F.greatest(F.col("old.last_usage_date"), F.col("new.last_usage_date")).alias("last_usage_date"),
-        )
-        # One writer per bucket keeps each bucket of a version to one file.
-        merged = merged.withColumn("bucket", versions.bucket_of("subscription_id", buckets)).repartition(
-            len(touched) or 1, "bucket"
-        )
-        return versions.write_bucketed_version(spark, table, batch_id, merged, "bucket", touched, carried, buckets)
-    finally:
-        new.unpersist()
-
-
-def start_usage_summary(
-    usage_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
-) -> StreamingQuery:
+def start_usage_summary(usage_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the summary at ``table`` current from a stream of usage rows.
 
     The stream's de-duplication on ``usage_id`` keeps every id seen, in the
@@ -133,12 +73,11 @@ def start_usage_summary(
     dropped before the merge.
     """
     spark = usage_stream.sparkSession
-    deduped = usage_stream.dropDuplicates(["usage_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table, batch, batch_id, buckets)
+        merge_batch(spark, table, batch, batch_id)
 
-    writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = usage_stream.dropDuplicates(["usage_id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

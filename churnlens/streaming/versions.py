@@ -1,170 +1,44 @@
-"""Tables written as committed versions, for replay-safe stream sinks.
+"""Tables that a stream writes anew with every batch.
 
-A micro-batch writes its rows to a new folder and then a commit marker:
+Each batch goes to a folder of its own, named by its batch id and a number for
+the attempt:
 
-    <table>/data/batch=<id>/attempt=<uuid>/        the rows of one attempt
-    <table>/commits/batch=<id>/attempt=<uuid>.json written last, by rename
+    <table>/batch=<id>/attempt=<uuid>/
 
-The marker is a small JSON file listing the data folders that make up the
-version; it is written under a temporary name and renamed into place, so
-it either exists whole or not at all.  A full version lists its own
-folder; a bucketed version lists, per bucket, the folder holding that
-bucket's current rows, so a batch that touches few buckets rewrites only
-those and carries the others over from the previous version.
-
-Nothing is ever overwritten or removed.  A batch that already has a
-committed attempt is skipped when replayed, and an attempt that died
-before its marker is simply ignored.  Readers take the committed attempt of
-the highest batch id.
+Spark marks a folder that was written completely with a file ``_SUCCESS``.
+Readers take the highest batch that has one, and a replayed batch that has one
+is not written again, so nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
+def written(spark: SparkSession, table: str) -> dict[int, str]:
+    """The complete batches of ``table`` and the folder of each."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
-
-
-def committed(spark: SparkSession, table: str) -> dict[int, str]:
-    """Committed batch ids with the commit marker file of their attempt."""
-    out: dict[int, str] = {}
-    for batch in _children(spark, os.path.join(table, "commits")):
-        if not batch.startswith("batch="):
-            continue
-        fs, folder = _fs(spark, os.path.join(table, "commits", batch))
-        names = sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.isFile())
-        markers = [n for n in names if n.startswith("attempt=") and n.endswith(".json")]
-        if markers:
-            out[int(batch.split("=", 1)[1])] = os.path.join(table, "commits", batch, markers[0])
-    return out
-
-
-def _marker(spark: SparkSession, marker: str) -> dict:
-    """A marker file, read on the driver (a few hundred bytes per bucket)."""
-    fs, path = _fs(spark, marker)
-    stream = fs.open(path)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(text)
-
-
-def version_paths(spark: SparkSession, marker: str) -> dict[int, str]:
-    """The data folders of one committed version, by bucket (-1 for a full
-    version)."""
-    return {int(b): p for b, p in _marker(spark, marker)["paths"].items()}
-
-
-def bucket_count(spark: SparkSession, marker: str) -> int | None:
-    """How many buckets a committed version is split into; None for a full
-    version and for markers that do not say."""
-    return _marker(spark, marker).get("buckets")
-
+    marks = jvm.org.apache.hadoop.fs.Path(os.path.join(table, "batch=*", "attempt=*", "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = sorted((m.getPath().getParent().toString() for m in found), reverse=True)
+    return {int(os.path.basename(os.path.dirname(f)).removeprefix("batch=")): f for f in folders}
 
-def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, paths: dict[int, str], buckets: int | None = None) -> None:
-    body = json.dumps({"batch_id": batch_id, "buckets": buckets, "paths": {str(b): p for b, p in sorted(paths.items())}})
-    final = os.path.join(table, "commits", f"batch={batch_id}", f"{attempt}.json")
-    fs, tmp = _fs(spark, final + ".tmp")
-    out = fs.create(tmp, False)
-    try:
-        out.write(bytearray(body.encode("utf-8")))
-    finally:
-        out.close()
-    _, target = _fs(spark, final)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not commit {final}")
 
-
-def write_version(spark: SparkSession, table: str, batch_id: int, rows: DataFrame) -> bool:
-    """Write ``rows`` as the whole version of ``batch_id``; False, writing
-    nothing, when that batch is already committed."""
-    if batch_id in committed(spark, table):
-        return False
-    attempt = f"attempt={uuid.uuid4().hex}"
-    data = os.path.join(table, "data", f"batch={batch_id}", attempt)
-    rows.write.mode("errorifexists").parquet(data)
-    _commit(spark, table, batch_id, attempt, {-1: data})
-    return True
-
-
-def write_bucketed_version(
-    spark: SparkSession,
-    table: str,
-    batch_id: int,
-    rows: DataFrame,
-    bucket_col: str,
-    touched: list[int],
-    carried: dict[int, str],
-    buckets: int,
-) -> bool:
-    """Write the rows of the ``touched`` buckets as the new version of
-    ``batch_id`` and carry every other bucket's folder over from
-    ``carried``.  ``rows`` holds the full new contents of the touched
-    buckets, with their bucket number in ``bucket_col``; the marker records
-    the number of all ``buckets``."""
-    if batch_id in committed(spark, table):
+def write_batch(spark: SparkSession, table: str, batch_id: int, rows: DataFrame) -> bool:
+    """Write ``rows`` as the table after ``batch_id``; False, writing nothing,
+    when that batch was written before."""
+    if batch_id in written(spark, table):
         return False
-    attempt = f"attempt={uuid.uuid4().hex}"
-    data = os.path.join(table, "data", f"batch={batch_id}", attempt)
-    rows.write.mode("errorifexists").partitionBy(bucket_col).parquet(data)
-    paths = {b: p for b, p in carried.items() if b not in set(touched)}
-    fs_paths = set(_children(spark, data))
-    for b in touched:
-        folder = f"{bucket_col}={b}"
-        if folder in fs_paths:
-            paths[b] = os.path.join(data, folder)
-    _commit(spark, table, batch_id, attempt, paths, buckets)
+    rows.write.parquet(os.path.join(table, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
     return True
 
 
-def latest(spark: SparkSession, table: str) -> tuple[int, dict[int, str]] | None:
-    """The highest committed batch id and its data folders by bucket."""
-    done = committed(spark, table)
-    if not done:
-        return None
-    batch_id = max(done)
-    return batch_id, version_paths(spark, done[batch_id])
-
-
-def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType | None) -> DataFrame:
-    """Read the given data folders as one table."""
-    if not paths:
-        if schema is None:
-            raise FileNotFoundError("no data folders to read")
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
-
-
-def read_latest(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """The rows of the latest committed version; empty with ``schema`` when
-    nothing is committed yet."""
-    found = latest(spark, table)
-    if found is None:
-        if schema is None:
-            raise FileNotFoundError(f"no committed version under {table}")
-        return spark.createDataFrame([], schema)
-    return read_paths(spark, list(found[1].values()), schema)
-
-
-def bucket_of(col: str, buckets: int):
-    """The bucket number of a key column: a hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def read_before(spark: SparkSession, table: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+    """The table after its last batch, or the last one before ``batch_id``;
+    empty when there is none."""
+    folders = {b: f for b, f in written(spark, table).items() if batch_id is None or b < batch_id}
+    return spark.read.schema(schema).parquet(folders[max(folders)]) if folders else spark.createDataFrame([], schema)

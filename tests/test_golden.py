@@ -15,7 +15,10 @@ from decimal import Decimal
 import pytest
 
 from churnlens.operators import churn, cohorts, filters, revenue, signals
+from churnlens.plans import dashboard, reference_sql
 from churnlens.sources.loaders import add_durations
+from churnlens.sources.tables import Tables
+from churnlens.sources.views import run_sql
 
 D = dt.date.fromisoformat
 
@@ -286,3 +289,67 @@ def test_an_event_delivered_twice_counts_once(spark):
     assert rows(paid, "events", "refunded_events", "total_refund", "avg_refund") == [(2, 1, Decimal("50.00"), 50.0)]
     back = churn.reactivation_rate(events, accounts)
     assert rows(back, "plan_tier", "events", "reactivated", "reactivation_pct") == [("Pro", 2, 1, 50.0)]
+
+
+@pytest.fixture(scope="module")
+def tables(g):
+    return Tables(g["a"], g["s"], g["e"], g["u"], g["t"])
+
+
+def test_default_statement_over_all_views(spark, tables):
+    got = run_sql(spark, tables.as_dict(), reference_sql("sql_over_views")).collect()
+    assert sorted(map(tuple, got)) == [
+        ("Basic", 2, 2, Decimal("300.00"), 37, 3, 4), ("Enterprise", 2, 1, Decimal("1000.00"), 0, 1, 0), ("Pro", 2, 2, Decimal("200.00"), 4, 1, 1),
+    ]
+
+
+def test_filter_options(g):
+    assert [tuple(r) for r in filters.filter_options(g["a"]).collect()] == [
+        ("country", "DE"), ("country", "US"), ("country", None),
+        ("plan_tier", "Basic"), ("plan_tier", "Enterprise"), ("plan_tier", "Pro"),
+        ("referral_source", "ads"), ("referral_source", "event"), ("referral_source", "partner"),
+    ]
+
+
+def test_cohort_counts_and_tables(g):
+    months = [D("2024-01-01"), D("2024-02-01"), D("2024-04-01")]
+    by_month = cohorts.events_by_churn_month(g["e"], g["a"]).collect()
+    assert list(map(tuple, by_month)) == [(D("2024-03-01"), 2), (D("2024-04-01"), 2), (D("2024-06-01"), 2)]
+    assert list(map(tuple, cohorts.cohort_churned(g["a"], g["e"]).collect())) == list(zip(months, [2, 1, 2]))
+    assert list(map(tuple, cohorts.cohort_churned(g["a"], g["e"], "accounts").collect())) == list(zip(months, [1, 1, 1]))
+    retention = cohorts.cohort_retention(g["a"], g["e"])
+    detail = cohorts.cohort_detail(retention)
+    assert detail.columns == ["Cohort Month", "New Accounts", "Churned", "Retention %", "Churn %"]
+    assert list(map(tuple, detail.collect())) == [
+        ("2024-01", 2, 2, 0.0, 100.0), ("2024-02", 2, 1, 50.0, 50.0), ("2024-04", 1, 2, -100.0, 200.0), ("2024-05", 1, 0, 100.0, 0.0)
+    ]
+    series = {(r.cohort_str, r.metric): r.value for r in cohorts.cohort_series(retention, cohorts.recent_cohorts(retention, 2)).collect()}
+    assert series == {
+        ("2024-04", "retention_rate"): -100, ("2024-05", "retention_rate"): 100, ("2024-04", "churn_rate"): 200, ("2024-05", "churn_rate"): 0,
+        ("2024-01", "cohort_size"): 2, ("2024-02", "cohort_size"): 2, ("2024-04", "cohort_size"): 1, ("2024-05", "cohort_size"): 1,
+        ("2024-01", "churned"): 2, ("2024-02", "churned"): 1, ("2024-04", "churned"): 2, ("2024-05", "churned"): 0,
+    }
+    checks = cohorts.target_checks(g["a"], retention).collect()
+    assert list(map(tuple, checks)) == [
+        ("overall_churn_rate", "all", 50.0, 15.0, False), ("cohort_retention", "2024-01", 0.0, 80.0, False),
+        ("cohort_retention", "2024-02", 50.0, 80.0, False), ("cohort_retention", "2024-04", -100.0, 80.0, False),
+        ("cohort_retention", "2024-05", 100.0, 80.0, True),
+    ]
+
+
+def test_comparisons_in_long_form(g):
+    long = signals.feature_status_metrics(g["s"], g["u"]).unionByName(signals.support_status_metrics(g["a"], g["t"]))
+    assert {(r.status, r.metric): r.value for r in long.collect()} == {
+        ("Churned", "avg_usage"): 30, ("Churned", "avg_features"): 2, ("Churned", "avg_errors"): 3,
+        ("Active", "avg_usage"): 5.5, ("Active", "avg_features"): 1, ("Active", "avg_errors"): 0.5,
+        ("Churned", "avg_tickets"): 1.5, ("Churned", "avg_satisfaction"): 2.5, ("Churned", "avg_escalations"): 0.5,
+        ("Active", "avg_tickets"): 1, ("Active", "avg_satisfaction"): 4, ("Active", "avg_escalations"): 0.5,
+    }
+
+
+def test_key_findings(tables):
+    """Ties go to the first name, and a missing country comes last."""
+    assert list(map(tuple, dashboard.key_findings_from(tables).collect())) == [
+        ("top_reason", "features", 50.0), ("peak_month", "2024-03", 2.0), ("worst_cohort", "2024-04", -100.0),
+        ("best_referral", "ads", 50.0), ("worst_country", "DE", 100.0), ("escalation_ratio", "churned_vs_active", 1.0),
+    ]

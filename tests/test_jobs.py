@@ -72,3 +72,24 @@ def test_dashboard_refresh_holds_every_dataset(spark):
         want = sorted(json.dumps(json.loads(s), sort_keys=True) for s in job(spark, folder).toJSON().collect())
         got = sorted(json.dumps(r, sort_keys=True) for r in rows[name])
         assert got == want, name
+
+
+def test_filters_change_only_the_account_cards(spark):
+    from churnlens.plans import dashboard
+
+    folder = data_dir("sf0.001")
+    everything = {tuple(r) for r in dashboard.dashboard_refresh(spark, folder).collect()}
+    filtered = {tuple(r) for r in dashboard.dashboard_refresh(spark, folder, plans=["Pro"]).collect()}
+    assert {name for name, _ in everything ^ filtered} == {"header_kpis"}
+
+
+def test_reports_share_one_training_until_the_data_change(spark, tmp_path):
+    from churnlens.plans import models
+    from churnlens.sources.tables import read_tables
+
+    for name, table in read_tables(spark, data_dir("sf0.001")).as_dict().items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    first = models.fit_churn_risk(spark, str(tmp_path))
+    assert models.fit_churn_risk(spark, str(tmp_path)) is first
+    load_table(spark, data_dir("sf0.001"), "support_tickets").write.mode("append").parquet(str(tmp_path / "support_tickets.parquet"))
+    assert models.fit_churn_risk(spark, str(tmp_path)) is not first

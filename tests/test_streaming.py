@@ -66,7 +66,7 @@ def test_stream_with_restart_matches_batch(spark, tmp_path, name):
     # More files arrive; the restarted query resumes from its checkpoint.
     _publish(files[2:], source)
     run(3)
-    got = versions.read_latest(spark, out)
+    got = versions.read_before(spark, out, build(spark.read.parquet(source)).schema)
     want_cols, want_rows = duckdb_rows(folder, reference_sql(name))
     assert_same_rows(got.columns, [tuple(r) for r in got.collect()], want_cols, want_rows)
 
@@ -80,11 +80,11 @@ def test_usage_summary_upsert_is_replay_safe(spark, tmp_path):
 
     stream = file_stream(spark, source, SCHEMAS["feature_usage"], max_files_per_trigger=1)
     upsert.start_usage_summary(stream, table, ckpt).awaitTermination()
-    assert len(upsert.committed_batches(spark, table)) >= 3
+    assert len(upsert.applied_batches(spark, table)) >= 3
     first = upsert.read_summary(spark, table)
 
     # Replaying an applied batch changes nothing.
-    done = upsert.committed_batches(spark, table)
+    done = upsert.applied_batches(spark, table)
     replay = spark.read.parquet(files[0])
     assert upsert.merge_batch(spark, table, replay, done[0]) is False
     again = upsert.read_summary(spark, table)
@@ -131,56 +131,39 @@ def test_late_rows_are_dropped_by_their_own_dates(spark):
     assert kept == [1]
 
 
-def test_versions_skip_committed_batches_and_ignore_dead_attempts(spark, tmp_path):
+def test_complete_batches_are_kept_and_dead_attempts_ignored(spark, tmp_path):
     table = str(tmp_path / "t")
-    one = spark.createDataFrame([(1,)], "x long")
-    two = spark.createDataFrame([(2,)], "x long")
-    assert versions.write_version(spark, table, 0, one) is True
-    assert versions.write_version(spark, table, 0, two) is False
-    assert [r.x for r in versions.read_latest(spark, table).collect()] == [1]
-    # An attempt that died before its commit marker leaves only data behind.
-    two.write.parquet(os.path.join(table, "data", "batch=1", "attempt=dead"))
-    assert sorted(versions.committed(spark, table)) == [0]
-    assert versions.write_version(spark, table, 1, two) is True
-    assert [r.x for r in versions.read_latest(spark, table).collect()] == [2]
-
-
-def test_summary_batches_rewrite_only_touched_buckets(spark, tmp_path):
+    one, two = (spark.createDataFrame([(x,)], "x long") for x in (1, 2))
+
+    def read(before=None):
+        return [r.x for r in versions.read_before(spark, table, one.schema, before).collect()]
+
+    assert read() == []
+    assert versions.write_batch(spark, table, 0, one) is True
+    assert versions.write_batch(spark, table, 0, two) is False
+    assert read() == [1]
+    # An attempt that died leaves rows but no mark of success.
+    two.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(os.path.join(table, "batch=1", "attempt=dead"))
+    assert read() == [1]
+    assert versions.write_batch(spark, table, 1, two) is True
+    assert versions.write_batch(spark, table, 10, one) is True
+    assert (read(), read(10), read(1)) == ([1], [2], [1])
+
+
+def test_summary_is_the_same_in_any_order_of_batches(spark, tmp_path):
     import datetime as dt
 
-    table = str(tmp_path / "summary")
-    # Made-up usage rows: 200 subscriptions, then one more row for one of them.
-    first = spark.createDataFrame(
-        [(i, i, dt.date(2024, 1, 1), f"f{i % 3}", 1, 0) for i in range(200)],
-        "usage_id long, subscription_id long, usage_date date, feature_name string, usage_count long, error_count long",
-    )
-    second = spark.createDataFrame(
-        [(1000, 7, dt.date(2024, 2, 1), "f9", 5, 1)],
-        "usage_id long, subscription_id long, usage_date date, feature_name string, usage_count long, error_count long",
-    )
-    assert upsert.merge_batch(spark, table, first, 0, buckets=16)
-    assert upsert.merge_batch(spark, table, second, 1, buckets=16)
-    paths = versions.latest(spark, table)[1]
-    assert len(paths) == 16
-    rewritten = [p for p in paths.values() if "batch=1" in p]
-    assert len(rewritten) == 1
-    got = {r.subscription_id: r for r in upsert.read_summary(spark, table).collect()}
-    assert len(got) == 200
-    assert (got[7].total_usage, got[7].unique_features, got[7].errors, got[7].last_usage_date) == (6, 2, 1, dt.date(2024, 2, 1))
-    assert (got[8].total_usage, got[8].unique_features) == (1, 1)
-
-
-@pytest.mark.parametrize("recorded", [True, False])
-def test_summary_refuses_half_the_buckets(spark, tmp_path, monkeypatch, recorded):
-    table = str(tmp_path / "summary")
-    # Made-up usage rows of 100 subscriptions.
-    rows = spark.range(100).selectExpr(
-        "id as subscription_id", "date'2024-01-01' as usage_date", "'f' as feature_name", "1L as usage_count", "0L as error_count"
-    )
-    assert upsert.merge_batch(spark, table, rows, 0, buckets=8)
-    if not recorded:  # as in tables whose markers do not hold the number
-        monkeypatch.setattr(versions, "bucket_count", lambda *_: None)
-    with pytest.raises(ValueError, match="another number of buckets"):
-        upsert.merge_batch(spark, table, rows, 1, buckets=4)
-    assert upsert.merge_batch(spark, table, rows, 1, buckets=8)
-    assert {r.unique_features for r in upsert.read_summary(spark, table).collect()} == {1}
+    # Made-up usage rows; subscription 7 is in both batches, once without a feature.
+    columns = "usage_id long, subscription_id long, usage_date date, feature_name string, usage_count long, error_count long"
+    first = [(i, i, dt.date(2024, 1, 1), f"f{i % 3}", 1, 0) for i in range(50)]
+    second = [(100, 7, dt.date(2024, 2, 1), "f9", 5, 1), (101, 7, dt.date(2023, 2, 1), None, None, 1), (102, None, None, "f1", 2, None)]
+    batches = [spark.createDataFrame(rows, columns) for rows in (first, second)]
+    tables = []
+    for name, order in (("a", batches), ("b", batches[::-1])):
+        table = str(tmp_path / name)
+        for batch_id, rows in enumerate(order):
+            assert upsert.merge_batch(spark, table, rows, batch_id)
+        assert upsert.merge_batch(spark, table, batches[0], 0) is False
+        tables.append({r.subscription_id: tuple(r)[1:] for r in upsert.read_summary(spark, table).collect()})
+    assert tables[0] == tables[1] and len(tables[0]) == 51
+    assert tables[0][7] == (6, 2, 2, dt.date(2024, 2, 1)) and tables[0][None] == (2, 1, None, None)
