@@ -9,14 +9,15 @@ KEY = ["document", "text_hash"]
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """``row, text, document, text_hash``: each row as one column, so that its
-    names clash with none of an operator's own, with its text and key.
+    """``row, text, document, text_hash``: the text of each row, its other
+    columns as one, so that their names clash with none of an operator's own,
+    and its key.
 
     The key orders documents by ``doc_id``, NULL last.  Only rows with equal
     id and text share one.
     """
     return documents.select(
-        F.struct(*documents.columns).alias("row"), "text",
+        F.struct(*(c for c in documents.columns if c != "text")).alias("row"), "text",
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("document"), F.xxhash64("text").alias("text_hash"),
     )
 

@@ -101,10 +101,10 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
         copied_lines(documents, min_lines).withColumn("begins", F.when(goes_on, 0).otherwise(1))
         .groupBy(*KEY).agg(F.collect_list("place").alias("places"), F.sum("begins").alias("runs"))
     )
-    rows = keyed(documents).drop("text").join(gone, KEY, "left")
-    lines = F.split("row.text", "\n")
+    rows = keyed(documents).join(gone, KEY, "left")
+    lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places")
-    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(
+    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     )
     names = [c for c in documents.columns if c not in ("removed_lines", "removed_runs")]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.codes import small_batches
-from churnlens.llm.keys import KEY, keyed
+from churnlens.llm.keys import KEY, keyed, unpacked
 from churnlens.llm.rolling import RollingHashes
 from churnlens.sources.workspace import job_dir
 
@@ -236,9 +236,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, keep_first: bool =
                 text.as_py() if not spans.is_valid else _kept(text.as_py().encode(), spans)[0].decode(errors="ignore")
                 for text, spans in zip(batch.column("text"), batch.column("spans"))
             ]
-            yield pa.record_batch([batch.column("others"), pa.array(texts, pa.string())], ["others", "text"])
+            yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    rest = F.struct(*(F.col("row")[c].alias(c) for c in documents.columns if c != "text")).alias("others")
-    marked = _with_spans(keyed(documents), width, keep_first).select(rest, "text", "spans")
-    done = marked.mapInArrow(cut, marked.select("others", "text").schema)
-    return done.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in documents.columns))
+    marked = _with_spans(keyed(documents), width, keep_first).select("row", "text", "spans")
+    return marked.mapInArrow(cut, marked.select("row", "text").schema).select(*unpacked(documents.columns, F.col("text")))
