@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.functions.columns import flag_count
 from churnlens.sources.tables import Tables
@@ -33,9 +34,12 @@ def _codes(table: str) -> dict[str, Column]:
     }.get(table, {})
 
 
-def kept_path(folder: str, table: str) -> str:
-    """Where :func:`clean_tables` puts the cleaned rows of ``table``."""
-    return os.path.join(folder, table, "status=kept")
+def read_cleaned(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of ``table`` that :func:`clean_tables` wrote to ``folder``, in
+    the ``schema`` it was given, with ``status`` (``kept``, or why it was set
+    aside) and ``recoded``, whether a code was changed."""
+    marks = [T.StructField("status", T.StringType()), T.StructField("recoded", T.BooleanType())]
+    return spark.read.schema(T.StructType([*schema, *marks])).parquet(os.path.join(folder, table))
 
 
 def clean_tables(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
@@ -51,23 +55,26 @@ def clean_tables(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
         once = given[table].dropDuplicates([own_id])
         status = F.lit("kept")
         if parent:
-            parents = spark.read.parquet(kept_path(folder, parent)).select(F.col(parent_id).alias("parent_id"))
+            parents = read_cleaned(spark, folder, parent, given[parent].schema).filter("status = 'kept'")
+            parents = parents.select(F.col(parent_id).alias("parent_id"))
             once = once.join(parents, F.col(parent_id) == F.col("parent_id"), "left")
             status = F.when(F.col("parent_id").isNull(), f"missing {parent_id}").otherwise("kept")
         codes = _codes(table)
         recoded = F.lit(False)
         for name, code in codes.items():
             recoded |= F.col(name) != code
-        # Counted while the rows are written, so that they are read once.
-        seen = Observation(table)
-        once.withColumn("status", status).observe(
-            seen, F.count("*").alias("rows"), flag_count(F.col("status") == "kept").alias("kept"),
-            flag_count((F.col("status") == "kept") & recoded).alias("recoded"),
-        ).withColumns(codes).select(*given[table].columns, "status").write.partitionBy("status").parquet(os.path.join(folder, table))
-        found, rows_in = seen.get, given[table].count()
+        once.withColumns({"status": status, "recoded": F.coalesce(recoded, F.lit(False))}).withColumns(codes).select(
+            *given[table].columns, "status", "recoded"
+        ).write.partitionBy("status", "recoded").parquet(os.path.join(folder, table))
+        written = read_cleaned(spark, folder, table, given[table].schema)
+        kept = F.col("status") == "kept"
+        found = written.agg(
+            F.count("*").alias("rows"), flag_count(kept).alias("kept"), flag_count(kept & F.col("recoded")).alias("recoded")
+        ).first()
+        rows_in = given[table].count()
         counts.append((table, rows_in, rows_in - found["rows"], found["rows"] - found["kept"], found["kept"], found["recoded"]))
-        written = spark.read.parquet(os.path.join(folder, table)).filter("status != 'kept'")
-        aside.append(written.select(F.lit(table).alias("table_name"), F.col("status").alias("reason"), F.to_json(F.struct(*given[table].columns)).alias("row")))
+        row = F.to_json(F.struct(*given[table].columns))
+        aside.append(written.filter(~kept).select(F.lit(table).alias("table_name"), F.col("status").alias("reason"), row.alias("row")))
     rows = aside[0]
     for more in aside[1:]:
         rows = rows.unionByName(more)

@@ -113,6 +113,7 @@ def test_cleaning_again_changes_nothing(spark, tmp_path):
     assert {r.table_name: r["count"] for r in aside.groupBy("table_name").count().collect()} == {n: r.orphans for n, r in done.items() if r.orphans}
     assert "account_id" in json.loads(aside.filter("table_name = 'subscriptions'").first().row)
     for name in cleaning.LINKS:  # the cleaned tables as a new set of exports
-        spark.read.parquet(cleaning.kept_path(str(tmp_path / "clean"), name)).write.parquet(str(tmp_path / "again" / f"{name}.parquet"))
+        cleaned = cleaning.read_cleaned(spark, str(tmp_path / "clean"), name, tables.as_dict()[name].schema).filter("status = 'kept'")
+        cleaned.drop("status", "recoded").write.parquet(str(tmp_path / "again" / f"{name}.parquet"))
     again = cleaning.clean_tables(spark, read_tables(spark, str(tmp_path / "again")), str(tmp_path / "twice")).collect()
     assert all((r.copies, r.orphans, r.codes_changed, r.kept) == (0, 0, 0, done[r.table_name].kept) for r in again)
