@@ -172,7 +172,7 @@ def _opened(documents: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
                 [*KEY, "start", "first", "part", "lasts", "single"],
             )
 
-    return documents.join(lists, KEY, "left").select(*KEY, "text", "runs").mapInArrow(
+    return documents.join(lists, KEY, "left").mapInArrow(
         opened, "document bigint, text_hash bigint, start int, first bigint, part int, lasts array<bigint>, single boolean"
     )
 
