@@ -1,4 +1,5 @@
-"""Account-level models: churn risk, lifetime value and escalation alerts."""
+"""Account-level models: churn risk, early warning, lifetime value and
+escalation alerts."""
 
 from __future__ import annotations
 
@@ -6,13 +7,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import alerts, lifetime, risk
+from churnlens.operators import alerts, forecast, lifetime, risk
 from churnlens.sources.tables import last_change, read_tables
 
 log = logging.getLogger(__name__)
 
 
 _trained: dict[tuple, risk.RiskModel] = {}
+_foretold: dict[tuple, forecast.Forecast] = {}
 
 
 def fit_churn_risk(spark: SparkSession, base_dir: str) -> risk.RiskModel:
@@ -61,6 +63,35 @@ def churn_risk_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.risk_lift(model.scores, read_tables(spark, base_dir).accounts)
 
 
+def fit_early_warning(spark: SparkSession, base_dir: str) -> forecast.Forecast:
+    """The forecast over the data set in ``base_dir``; both reports of a
+    session share one training, until an export changes."""
+    key = (spark.sparkContext.applicationId, base_dir, last_change(spark, base_dir))
+    if key not in _foretold:
+        t = read_tables(spark, base_dir)
+        signals = forecast.monthly_signals(
+            t.accounts, t.subscriptions, t.churn_events, t.feature_usage, t.support_tickets, first="2023-04-01", last="2025-01-01"
+        )
+        _foretold.clear()  # one model at a time
+        _foretold[key] = forecast.churn_forecast(signals, first_used="2024-07-01")
+    return _foretold[key]
+
+
+def churn_early_warning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk of churn within 30 days, per customer and first of a month from
+    July 2024, learned from earlier months only; the ROC AUC is logged."""
+    model = fit_early_warning(spark, base_dir)
+    log.warning("early warning: ROC AUC %s over the days with known outcomes", model.auc)
+    return model.scores
+
+
+def churn_early_warning_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The forecast against what happened: ``snapshot_date, customers, churned,
+    expected, roc_auc`` per day, the AUC being that of all known days."""
+    model = fit_early_warning(spark, base_dir)
+    return forecast.forecast_quality(model)
+
+
 def lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realised and expected lifetime value per account."""
     t = read_tables(spark, base_dir)
@@ -86,12 +117,15 @@ def risk_signal_columns(spark: SparkSession, base_dir: str) -> list[str]:
 
 
 __all__ = [
+    "churn_early_warning",
+    "churn_early_warning_quality",
     "churn_risk_by_segment",
     "churn_risk_lift",
     "churn_risk_quality",
     "churn_risk_scores",
     "escalation_alerts",
     "fit_churn_risk",
+    "fit_early_warning",
     "lifetime_value",
     "lifetime_value_by_plan",
     "risk_signal_columns",

@@ -8,12 +8,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import churn, signals
+from churnlens.operators import churn, forecast, signals
 from churnlens.plans import churn as churn_jobs
 from churnlens.plans import models
 from churnlens.plans import signals as signal_jobs
-from churnlens.sources.tables import load_table
-from tests.conftest import data_dir
+from churnlens.sources.tables import load_table, read_tables
+from tests.conftest import data_dir, duckdb_rows
 
 DATASETS = ("sf0.01", "odd")
 
@@ -181,3 +181,40 @@ def test_risk_lift_ranks_held_out_accounts(spark):
     assert by[min(by)].observed_churn_rate > by[max(by)].observed_churn_rate
     means = [by[d].mean_risk for d in sorted(by)]
     assert all(a >= b for a, b in zip(means, means[1:]))
+
+
+def test_early_warning_knows_nothing_of_the_future(spark):
+    """Rows recorded from a day on don't change what is known on that day."""
+    t = read_tables(spark, data_dir("sf0.001"))
+    day = "2024-10-01"
+
+    def known(events, usage, tickets, subscriptions):
+        signals = forecast.monthly_signals(t.accounts, subscriptions, events, usage, tickets, first=day, last=day)
+        return sorted(map(tuple, signals.drop("churned").collect()))
+
+    late_score = F.when(F.col("closed_at") < day, F.col("satisfaction_score"))
+    before = known(
+        t.churn_events.filter(F.col("churn_date") < day),
+        t.feature_usage.filter(F.col("logged_at") < day),
+        t.support_tickets.filter(F.col("submitted_at") < day).withColumn("satisfaction_score", late_score),
+        t.subscriptions.withColumn("end_date", F.when(F.col("end_date") <= day, F.col("end_date"))),
+    )
+    assert before and before == known(t.churn_events, t.feature_usage, t.support_tickets, t.subscriptions)
+
+
+def test_early_warning_beats_chance_on_later_months(spark):
+    folder = data_dir("sf0.01")
+    rows = models.churn_early_warning(spark, folder).collect()
+    assert len({(r.account_id, r.snapshot_date) for r in rows}) == len(rows)
+    assert all(0 <= r.churn_risk <= 1 for r in rows)
+    assert {r.snapshot_date.isoformat() for r in rows if r.churned is None} == {"2025-01-01"}
+    _, want = duckdb_rows(folder, """
+        SELECT d.day, count(DISTINCT a.account_id), count(DISTINCT a.account_id) FILTER (WHERE e.account_id IS NOT NULL)
+        FROM (SELECT CAST(unnest(range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS DATE) AS day) d
+        JOIN subscriptions s ON s.start_date <= d.day AND (s.end_date IS NULL OR s.end_date > d.day)
+        JOIN accounts a USING (account_id)
+        LEFT JOIN churn_events e ON e.account_id = a.account_id AND e.churn_date BETWEEN d.day AND d.day + 29
+        GROUP BY 1""")
+    quality = models.churn_early_warning_quality(spark, folder).collect()
+    assert sorted((r.snapshot_date, r.customers, r.churned) for r in quality) == sorted(want)
+    assert all(r.roc_auc > 0.75 for r in quality)
