@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF
@@ -43,11 +43,12 @@ class Forecast:
     auc: float | None
 
 
-def _next_months(months: int, *known: str) -> Column:
-    """The first days of the ``months`` months after the first of the months in
-    ``known``, as far as they come after all of them."""
-    later = F.array(*[F.add_months(known[0], n) for n in range(1, months + 1)])
-    return F.filter(later, lambda day: day > F.greatest(*known)) if len(known) > 1 else later
+def _with_next_months(rows: DataFrame, months: int = 3) -> DataFrame:
+    """Each row once for every first of the ``months`` months after its
+    ``month``, named ``snapshot_date``."""
+    return rows.withColumn("ahead", F.explode(F.lit(list(range(1, months + 1))))).withColumn(
+        "snapshot_date", F.add_months("month", F.col("ahead"))
+    )
 
 
 def _subscription_signals(subscriptions: DataFrame, first: str, last: str) -> DataFrame:
@@ -57,8 +58,8 @@ def _subscription_signals(subscriptions: DataFrame, first: str, last: str) -> Da
     day = F.col("snapshot_date")
     started = subscriptions.select(
         "account_id", "start_date", "end_date", F.col("mrr_amount").cast("double").alias("mrr"),
-        F.explode(F.filter(days, lambda d: d >= F.col("start_date"))).alias("snapshot_date"),
-    )
+        F.explode(days).alias("snapshot_date"),
+    ).filter(F.col("start_date") <= day)
     known = F.col("start_date") < day
     open_ = known & (F.col("end_date").isNull() | (F.col("end_date") >= day))
     return (
@@ -77,13 +78,18 @@ def _subscription_signals(subscriptions: DataFrame, first: str, last: str) -> Da
 def _usage_signals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Use in the month before a day and the two before that, and features
     given up or newly taken up between them."""
-    last_month = F.col("month") == F.add_months("snapshot_date", -1)
-    by_feature = (
-        usage.select("usage_id", "subscription_id", "usage_date", "logged_at", "feature_name", "usage_count", "error_count").distinct()
-        .groupBy("subscription_id", "feature_name", month_start("usage_date").alias("month"), month_start("logged_at").alias("logged"))
+    last_month = F.col("ahead") == 1
+    by_month = (
+        usage.select(
+            "usage_id", "subscription_id", "feature_name", "usage_count", "error_count",
+            month_start("usage_date").alias("month"), month_start("logged_at").alias("logged"),
+        ).distinct()
+        .groupBy("subscription_id", "feature_name", "month", "logged")
         .agg(F.sum("usage_count").alias("uses"), F.sum("error_count").alias("errors"))
         .join(subscriptions.select("subscription_id", "account_id"), "subscription_id")
-        .select("account_id", "feature_name", "month", "uses", "errors", F.explode(_next_months(3, "month", "logged")).alias("snapshot_date"))
+    )
+    by_feature = (
+        _with_next_months(by_month).filter(F.col("snapshot_date") > F.col("logged"))
         .groupBy("account_id", "snapshot_date", "feature_name")
         .agg(
             F.coalesce(F.sum(F.when(last_month, F.col("uses"))), F.lit(0)).alias("recent"),
@@ -105,8 +111,7 @@ def _ticket_signals(tickets: DataFrame) -> DataFrame:
     ticket is closed."""
     closed = month_start("closed_at") < F.col("snapshot_date")
     return (
-        tickets.withColumn("month", month_start("submitted_at"))
-        .withColumn("snapshot_date", F.explode(_next_months(3, "month")))
+        _with_next_months(tickets.withColumn("month", month_start("submitted_at")))
         .groupBy("account_id", "snapshot_date").agg(
             F.count("*").alias("tickets"),
             flag_count("escalation_flag").alias("escalations"),
