@@ -9,6 +9,9 @@ were complete before the first day it is used on.
 The usage log is read once for all days: it is reduced to one row per
 subscription, feature, month of use and month of recording, and each such row
 then counts for the three following days that could know of it.
+
+Rows are sent to their account's partition before they are repeated for each
+day, so neither the shuffles nor the tasks before them hold the repeats.
 """
 
 from __future__ import annotations
@@ -43,6 +46,11 @@ class Forecast:
     auc: float | None
 
 
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows with equal ``columns`` in one partition."""
+    return rows.repartition(*columns)
+
+
 def _with_next_months(rows: DataFrame, months: int = 3) -> DataFrame:
     """Each row once for every first of the ``months`` months after its
     ``month``, named ``snapshot_date``."""
@@ -56,10 +64,12 @@ def _subscription_signals(subscriptions: DataFrame, first: str, last: str) -> Da
     their subscriptions.  One that ends on the day or later counts as open."""
     days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
     day = F.col("snapshot_date")
-    started = subscriptions.select(
-        "account_id", "start_date", "end_date", F.col("mrr_amount").cast("double").alias("mrr"),
-        F.explode(days).alias("snapshot_date"),
-    ).filter(F.col("start_date") <= day)
+    spans = subscriptions.select("account_id", "start_date", "end_date", F.col("mrr_amount").cast("double").alias("mrr"))
+    started = (
+        _spread(spans, "account_id")
+        .withColumn("snapshot_date", F.explode(days))
+        .filter(F.col("start_date") <= day)
+    )
     known = F.col("start_date") < day
     open_ = known & (F.col("end_date").isNull() | (F.col("end_date") >= day))
     return (
@@ -79,17 +89,21 @@ def _usage_signals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Use in the month before a day and the two before that, and features
     given up or newly taken up between them."""
     last_month = F.col("ahead") == 1
+    month = ["subscription_id", "feature_name", "month", "logged"]
+    logged = usage.select(
+        "usage_id", "subscription_id", "feature_name", "usage_count", "error_count",
+        month_start("usage_date").alias("month"), month_start("logged_at").alias("logged"),
+    )
     by_month = (
-        usage.select(
-            "usage_id", "subscription_id", "feature_name", "usage_count", "error_count",
-            month_start("usage_date").alias("month"), month_start("logged_at").alias("logged"),
-        ).distinct()
-        .groupBy("subscription_id", "feature_name", "month", "logged")
+        _spread(logged, *month)  # copies meet here, so removing them and adding up share one shuffle
+        .distinct()
+        .groupBy(*month)
         .agg(F.sum("usage_count").alias("uses"), F.sum("error_count").alias("errors"))
         .join(subscriptions.select("subscription_id", "account_id"), "subscription_id")
+        .drop("subscription_id")
     )
     by_feature = (
-        _with_next_months(by_month).filter(F.col("snapshot_date") > F.col("logged"))
+        _with_next_months(_spread(by_month, "account_id")).filter(F.col("snapshot_date") > F.col("logged"))
         .groupBy("account_id", "snapshot_date", "feature_name")
         .agg(
             F.coalesce(F.sum(F.when(last_month, F.col("uses"))), F.lit(0)).alias("recent"),
@@ -110,8 +124,11 @@ def _ticket_signals(tickets: DataFrame) -> DataFrame:
     """Tickets of the three months before a day; a score counts once its
     ticket is closed."""
     closed = month_start("closed_at") < F.col("snapshot_date")
+    submitted = tickets.select(
+        "account_id", "closed_at", "satisfaction_score", "escalation_flag", month_start("submitted_at").alias("month")
+    )
     return (
-        _with_next_months(tickets.withColumn("month", month_start("submitted_at")))
+        _with_next_months(_spread(submitted, "account_id"))
         .groupBy("account_id", "snapshot_date").agg(
             F.count("*").alias("tickets"),
             flag_count("escalation_flag").alias("escalations"),
@@ -130,7 +147,8 @@ def monthly_signals(
     the outcome lies beyond ``as_of``) and numeric signals, none of them NULL."""
     day = F.col("snapshot_date")
     base = accounts.select("account_id", "signup_date", F.col("is_trial").cast("double").alias("trial"))
-    churn_dates = events.groupBy("account_id").agg(F.collect_set("churn_date").alias("dates"))
+    churned_on = _spread(events.select("account_id", "churn_date"), "account_id")
+    churn_dates = churned_on.groupBy("account_id").agg(F.collect_set("churn_date").alias("dates"))
     rows = (
         _subscription_signals(subscriptions, first, last)
         .join(_usage_signals(usage, subscriptions), ["account_id", "snapshot_date"], "left")

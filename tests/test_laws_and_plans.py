@@ -3,10 +3,12 @@ the physical plans (no Python in the hot path, filters at the scan)."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import churn, cohorts, filters, revenue
+from churnlens.operators import churn, cohorts, filters, forecast, revenue
 from churnlens.plans import churn as churn_jobs
 from churnlens.plans import cohorts as cohort_jobs
 from churnlens.plans import dashboard, revenue as revenue_jobs, signals as signal_jobs
@@ -136,3 +138,14 @@ def test_usage_is_aggregated_before_joining_subscriptions(spark):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join")
     assert join_at > 0 and "Aggregate" in plan[join_at:]
+
+
+def _signals_plan(spark) -> str:
+    t = read_tables(spark, data_dir("sf0.001"))
+    return _plan(forecast.monthly_signals(
+        t.accounts, t.subscriptions, t.churn_events, t.feature_usage, t.support_tickets, first="2024-01-01", last="2025-01-01"
+    ))
+
+
+def test_usage_is_shuffled_before_it_is_repeated_per_month(spark):
+    assert not re.search(r"Exchange hashpartitioning\(account_id#\w+, snapshot_date#\w+, feature_name", _signals_plan(spark))
