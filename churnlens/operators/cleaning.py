@@ -34,6 +34,12 @@ def _codes(table: str) -> dict[str, Column]:
     }.get(table, {})
 
 
+def without_copies(rows: DataFrame, own_id: str) -> DataFrame:
+    """One row per ``own_id``.  Nearly all ids differ, so rows are shuffled as
+    they are: looking for copies before that would sort whole input files."""
+    return rows.repartition(own_id).dropDuplicates([own_id])
+
+
 def read_cleaned(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     """The rows of ``table`` that :func:`clean_tables` wrote to ``folder``, in
     the ``schema`` it was given, with ``status`` (``kept``, or why it was set
@@ -52,7 +58,7 @@ def clean_tables(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
     """
     given, counts, aside = tables.as_dict(), [], []
     for table, (own_id, parent_id, parent) in LINKS.items():
-        once = given[table].dropDuplicates([own_id])
+        once = without_copies(given[table], own_id)
         status = F.lit("kept")
         if parent:
             parents = read_cleaned(spark, folder, parent, given[parent].schema).filter("status = 'kept'")

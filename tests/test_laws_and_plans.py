@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import churn, cohorts, filters, forecast, revenue
+from churnlens.operators import churn, cleaning, cohorts, filters, forecast, revenue
 from churnlens.plans import churn as churn_jobs
 from churnlens.plans import cohorts as cohort_jobs
 from churnlens.plans import dashboard, revenue as revenue_jobs, signals as signal_jobs
@@ -149,3 +149,8 @@ def _signals_plan(spark) -> str:
 
 def test_usage_is_shuffled_before_it_is_repeated_per_month(spark):
     assert not re.search(r"Exchange hashpartitioning\(account_id#\w+, snapshot_date#\w+, feature_name", _signals_plan(spark))
+
+
+def test_cleaning_shuffles_rows_before_it_looks_for_copies(spark):
+    plan = _plan(cleaning.without_copies(read_tables(spark, data_dir("sf0.001")).feature_usage, "usage_id"))
+    assert not re.search("Aggregate|Sort", plan[plan.rindex("Exchange"):])
