@@ -47,8 +47,10 @@ class Forecast:
 
 
 def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows with equal ``columns`` in one partition."""
-    return rows.repartition(*columns)
+    """Rows with equal ``columns`` in one partition, of which there are always
+    as many as the session's shuffles have: rows multiply after this, so
+    partitions that look small must not be merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
 def _with_next_months(rows: DataFrame, months: int = 3) -> DataFrame:

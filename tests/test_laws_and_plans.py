@@ -154,3 +154,8 @@ def test_usage_is_shuffled_before_it_is_repeated_per_month(spark):
 def test_cleaning_shuffles_rows_before_it_looks_for_copies(spark):
     plan = _plan(cleaning.without_copies(read_tables(spark, data_dir("sf0.001")).feature_usage, "usage_id"))
     assert not re.search("Aggregate|Sort", plan[plan.rindex("Exchange"):])
+
+
+def test_partitions_stay_small_where_rows_are_repeated(spark):
+    plan = _signals_plan(spark)
+    assert plan.count("REPARTITION_BY_NUM") == 5 and "REPARTITION_BY_COL" not in plan
