@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.columns import flag_count
+from churnlens.functions.partitions import spread
 from churnlens.sources.tables import Tables
 
 #: Each table's id, the column that names its parent row, and the parent table.
@@ -37,7 +38,7 @@ def _codes(table: str) -> dict[str, Column]:
 def without_copies(rows: DataFrame, own_id: str) -> DataFrame:
     """One row per ``own_id``.  Nearly all ids differ, so rows are shuffled as
     they are: looking for copies before that would sort whole input files."""
-    return rows.repartition(own_id).dropDuplicates([own_id])
+    return spread(rows, own_id).dropDuplicates([own_id])
 
 
 def read_cleaned(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:

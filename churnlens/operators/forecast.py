@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from churnlens import AS_OF
 from churnlens.functions.columns import flag_count, month_start
+from churnlens.functions.partitions import spread
 from churnlens.sources.workspace import job_dir
 
 HORIZON = 30
@@ -46,13 +47,6 @@ class Forecast:
     auc: float | None
 
 
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows with equal ``columns`` in one partition, of which there are always
-    as many as the session's shuffles have: rows multiply after this, so
-    partitions that look small must not be merged."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
-
-
 def _with_next_months(rows: DataFrame, months: int = 3) -> DataFrame:
     """Each row once for every first of the ``months`` months after its
     ``month``, named ``snapshot_date``."""
@@ -68,7 +62,7 @@ def _subscription_signals(subscriptions: DataFrame, first: str, last: str) -> Da
     day = F.col("snapshot_date")
     spans = subscriptions.select("account_id", "start_date", "end_date", F.col("mrr_amount").cast("double").alias("mrr"))
     started = (
-        _spread(spans, "account_id")
+        spread(spans, "account_id")
         .withColumn("snapshot_date", F.explode(days))
         .filter(F.col("start_date") <= day)
     )
@@ -97,7 +91,7 @@ def _usage_signals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
         month_start("usage_date").alias("month"), month_start("logged_at").alias("logged"),
     )
     by_month = (
-        _spread(logged, *month)  # copies meet here, so removing them and adding up share one shuffle
+        spread(logged, *month)  # copies meet here, so removing them and adding up share one shuffle
         .distinct()
         .groupBy(*month)
         .agg(F.sum("usage_count").alias("uses"), F.sum("error_count").alias("errors"))
@@ -105,7 +99,7 @@ def _usage_signals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
         .drop("subscription_id")
     )
     by_feature = (
-        _with_next_months(_spread(by_month, "account_id")).filter(F.col("snapshot_date") > F.col("logged"))
+        _with_next_months(spread(by_month, "account_id")).filter(F.col("snapshot_date") > F.col("logged"))
         .groupBy("account_id", "snapshot_date", "feature_name")
         .agg(
             F.coalesce(F.sum(F.when(last_month, F.col("uses"))), F.lit(0)).alias("recent"),
@@ -130,7 +124,7 @@ def _ticket_signals(tickets: DataFrame) -> DataFrame:
         "account_id", "closed_at", "satisfaction_score", "escalation_flag", month_start("submitted_at").alias("month")
     )
     return (
-        _with_next_months(_spread(submitted, "account_id"))
+        _with_next_months(spread(submitted, "account_id"))
         .groupBy("account_id", "snapshot_date").agg(
             F.count("*").alias("tickets"),
             flag_count("escalation_flag").alias("escalations"),
@@ -149,7 +143,7 @@ def monthly_signals(
     the outcome lies beyond ``as_of``) and numeric signals, none of them NULL."""
     day = F.col("snapshot_date")
     base = accounts.select("account_id", "signup_date", F.col("is_trial").cast("double").alias("trial"))
-    churned_on = _spread(events.select("account_id", "churn_date"), "account_id")
+    churned_on = spread(events.select("account_id", "churn_date"), "account_id")
     churn_dates = churned_on.groupBy("account_id").agg(F.collect_set("churn_date").alias("dates"))
     rows = (
         _subscription_signals(subscriptions, first, last)
