@@ -22,12 +22,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from churnlens.llm.codes import REMEMBERED, Remembered, gathered, pieces, small_batches
+from churnlens.llm.codes import Remembered, gathered, pieces, small_batches
 
 #: How texts are split before merging; each match is encoded separately.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Two characters in a row that may count as white space.
 TWO_BLANKS = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}"
+#: Strings, and pairs of tokens, that a worker remembers.  Encoding a word anew
+#: takes many times as long as looking it up.
+REMEMBERED = 1_000_000
 
 
 class _Fits(dict):
@@ -127,8 +130,8 @@ class ByteTokenizer:
 
     def __init__(self, path: str):
         self.vocabulary = Vocabulary(path)
-        self._matches = Remembered(self._match)
-        self._parts = Remembered(self._part)
+        self._matches = Remembered(self._match, REMEMBERED)
+        self._parts = Remembered(self._part, REMEMBERED)
 
     def _match(self, match: str) -> bytes:
         data = match.encode()

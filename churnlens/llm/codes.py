@@ -21,16 +21,18 @@ BATCH_BYTES = 2_000_000
 
 
 class Remembered(dict):
-    """Values by string, each made by ``make`` when first asked for."""
+    """Values by string, each made by ``make`` when first asked for; at most
+    ``most`` are kept."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes], most: int = REMEMBERED):
         super().__init__()
         self._make = make
+        self._most = most
 
     def __missing__(self, key: str) -> bytes:
         value = self._make(key)
         if len(key) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self._most:
                 self.clear()
             self[key] = value
         return value

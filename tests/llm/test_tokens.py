@@ -48,6 +48,14 @@ def test_bytes_are_encoded_as_by_the_library():
         assert tokenizer.decode(ids).decode() == (text or "")
 
 
+def test_a_large_vocabulary_of_words_is_encoded_once():
+    tokenizer = bytepairs.ByteTokenizer(_file("byte_bpe_50k.tiktoken"))
+    text = pa.array([" ".join(map(str, range(250_000)))])
+    first = list(tokenizer.encode(text))
+    tokenizer._matches._make = None  # nothing is left to encode
+    assert list(tokenizer.encode(text)) == first
+
+
 def test_appends_and_edits_equal_a_new_encoding():
     vocabulary = bytepairs.Vocabulary(_file("byte_bpe_50k.tiktoken"))
     rng = random.Random(2)
