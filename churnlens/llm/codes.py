@@ -56,15 +56,15 @@ def gathered(ids: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[n
     return ids[at], taken
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches where the text of ``column`` passes ``BATCH_BYTES``; one
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches where the text of ``column`` passes ``most`` bytes; one
     longer text stays whole in a batch of its own."""
     for batch in batches:
         texts = batch.column(column)
         if not len(texts):
             continue
         sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
-        group = np.cumsum(sizes) // BATCH_BYTES
+        group = np.cumsum(sizes) // most
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)

@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.codes import small_batches
@@ -207,6 +207,13 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
     )
 
 
+def _table(spark: SparkSession, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
+    """Rows of integers, sent as Arrow columns: plain tuples would start more
+    Python workers on every executor to convert them."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return spark.createDataFrame(pa.table([pa.array(c) for c in columns], names))
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id, piece,
     length`` and any other columns but ``salt`` and ``rank``).
@@ -225,10 +232,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
     for length, salt, count in sorted(counts):
         before.append((length, salt, lengths[length]))
         lengths[length] += count
-    parts = spark.createDataFrame(before, "length bigint, salt int, before bigint")
-    slots = spark.createDataFrame(
-        places(plan(lengths, capacity, groups)),
-        "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, offset bigint",
+    parts = _table(spark, before, ["length", "salt", "before"])
+    slots = _table(
+        spark, places(plan(lengths, capacity, groups)), ["length", "first_rank", "end_rank", "first_sequence", "offset"]
     )
     order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece")
     ranked = (

@@ -31,6 +31,9 @@ GAPS = 24
 """Features of how soon words come back, by the logarithm of the distance."""
 LEAST = 0.5
 """Documents that score less are rejected."""
+PART_BYTES = 250_000
+"""Text judged at once.  Its arrays take about 50 times as much, and Python
+workers keep the memory while later jobs run."""
 
 
 SYMBOLS = "!#$%&*+/<=>@[]^_`{|}~\\"
@@ -156,7 +159,7 @@ def train(documents: DataFrame, training: int = TRAINING) -> Scorer:
     kinds = ", ".join(f"{k} tinyint" for k in names)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", PART_BYTES):
             patterns, counts = np.unique(votes(*text_bytes(batch.column("text"))), axis=0, return_counts=True)
             yield pa.record_batch([*map(pa.array, patterns.T.copy()), pa.array(counts)], [*names, "count"])
 
@@ -170,7 +173,7 @@ def train(documents: DataFrame, training: int = TRAINING) -> Scorer:
     chosen = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", PART_BYTES):
             n, width = len(batch), TRIGRAMS + GAPS
             data = text_bytes(batch.column("text"))
             rows = np.zeros(n * width)
@@ -199,7 +202,7 @@ def score_documents(documents: DataFrame, scorer: Scorer | None = None, least: f
     names = [c for c in documents.columns if c not in ("quality", "keep")]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", PART_BYTES):
             quality = scorer(batch.column("text"))
             yield pa.record_batch([*batch.columns, pa.array(quality), pa.array(quality >= least)], [*names, "quality", "keep"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from churnlens.llm import chat, fingerprints, quality, warc
@@ -49,6 +50,12 @@ def test_quality_agrees_with_held_out_labels(spark):
     assert quality.score_documents(documents.limit(0)).count() == 0
 
 
+def test_quality_judges_little_text_at_once(spark):
+    texts = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    at_once = quality.score_documents(texts, lambda part: np.full(len(part), float(sum(len(t.as_py()) for t in part))))
+    assert at_once.agg(F.max("quality"), F.count("*")).first() == (250_000, 400)
+
+
 def test_archives_return_the_pages(spark):
     pages = [(1, "http://a.example/\r\nx: y", "same"), (2, None, "same"), (3, "http://b.example/", None), (4, "u", "é\r\n\r\n" * 9000), (4, "u", "é\r\n\r\n" * 9000)]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
