@@ -18,6 +18,10 @@ REMEMBERED = 200_000
 LONGEST = 64
 """Characters of the longest string that is remembered."""
 BATCH_BYTES = 2_000_000
+PART_BYTES = 250_000
+"""Text that is turned into arrays of a number or more for each byte at once.
+They take up to 100 times as much, and Python workers keep the memory while
+later jobs run."""
 
 
 class Remembered(dict):

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.codes import small_batches
+from churnlens.llm.codes import PART_BYTES, small_batches
 from churnlens.llm.components import components
 from churnlens.llm.passages import text_bytes
 from churnlens.llm.rolling import RollingHashes, mixed
@@ -85,6 +85,18 @@ def _copies(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text, mixed(shingle + repeat.astype(np.uint64) * _GOLDEN)
 
 
+def units_of_weight(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers, ascending, and units of weight of all rows of ``batch``,
+    whose column ``text`` is read in small parts."""
+    texts, units, before = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for part in small_batches([batch], "text", PART_BYTES):
+        text, unit = _copies(*shingles(*text_bytes(part.column("text"))))
+        texts.append(text + before)
+        units.append(unit)
+        before += len(part)
+    return np.concatenate(texts), np.concatenate(units)
+
+
 def signatures(text: np.ndarray, unit: np.ndarray, n: int) -> np.ndarray:
     """The earliest dart at each coordinate, for ``n`` texts whose units of
     weight are given by ``text`` (ascending) and ``unit``."""
@@ -238,7 +250,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            found = _copies(*shingles(*text_bytes(batch.column("text"))))
+            found = units_of_weight(batch)
             bands = _bands(signatures(*found, len(batch))).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
             weight = pa.array(np.bincount(found[0], minlength=len(batch)))
@@ -246,7 +258,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            text, unit = _copies(*shingles(*text_bytes(batch.column("text"))))
+            text, unit = units_of_weight(batch)
             ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(ends, unit.view(np.int64))], ["id", "units"])
 

@@ -19,7 +19,7 @@ last one only within an equal first one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.codes import small_batches
+from churnlens.llm.codes import PART_BYTES, small_batches
 from churnlens.llm.keys import KEY, keyed, unpacked
 from churnlens.llm.rolling import RollingHashes
 from churnlens.sources.workspace import job_dir
@@ -73,6 +73,17 @@ def runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray,
     return text[first], first - offsets[text[first]], end - first, place, digits[at[first]], second
 
 
+def listed_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The :func:`runs` of keyed texts as rows, from small parts of the text."""
+    for batch in small_batches(batches, "text", PART_BYTES):
+        text, start, *numbers, first, second = runs(*text_bytes(batch.column("text")), width)
+        own = batch.select(KEY).take(pa.array(text))
+        yield pa.record_batch(
+            [*own.columns, *(x.astype(np.int32) for x in (start, *numbers)), first.view(np.int64), second.view(np.int64)],
+            [*KEY, "start", "count", "place", "first", "second"],
+        )
+
+
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Disjoint spans that cover what the given ones do."""
     order = np.argsort(starts, kind="stable")
@@ -91,18 +102,9 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH, keep_first: bool =
     earlier too count, in document order.
     """
     spark = documents.sparkSession
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            text, start, *numbers, first, second = runs(*text_bytes(batch.column("text")), width)
-            own = batch.select(KEY).take(pa.array(text))
-            yield pa.record_batch(
-                [*own.columns, *(x.astype(np.int32) for x in (start, *numbers)), first.view(np.int64), second.view(np.int64)],
-                [*KEY, "start", "count", "place", "first", "second"],
-            )
-
     rows = documents.select(*KEY, "text").mapInArrow(
-        found, "document bigint, text_hash bigint, start int, count int, place int, first bigint, second bigint"
+        lambda batches: listed_runs(batches, width),
+        "document bigint, text_hash bigint, start int, count int, place int, first bigint, second bigint",
     )
     place = F.struct(*KEY, "start")
     groups = rows.groupBy("first").agg(
@@ -148,7 +150,7 @@ def _opened(documents: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     lists = chosen.groupBy(*KEY).agg(F.collect_list(F.struct("start", "count", "place", "first", "single")).alias("runs"))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", PART_BYTES):
             batch = batch.filter(pc.is_valid(batch.column("runs")))
             data, offsets = text_bytes(batch.column("text"))
             lists = batch.column("runs")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.codes import small_batches
+from churnlens.llm.codes import PART_BYTES, small_batches
 from churnlens.llm.passages import text_bytes
 from churnlens.llm.rolling import RollingHashes
 
@@ -31,9 +31,6 @@ GAPS = 24
 """Features of how soon words come back, by the logarithm of the distance."""
 LEAST = 0.5
 """Documents that score less are rejected."""
-PART_BYTES = 250_000
-"""Text judged at once.  Its arrays take about 50 times as much, and Python
-workers keep the memory while later jobs run."""
 
 
 SYMBOLS = "!#$%&*+/<=>@[]^_`{|}~\\"

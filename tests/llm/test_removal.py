@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +176,29 @@ def test_runs_know_what_they_copy(spark):
     documents = spark.createDataFrame(texts, SCHEMA)
     got = {r.doc_id: (r.text, r.removed_lines, r.removed_runs) for r in lines.remove_repeated_lines(documents).collect()}
     assert got == {0: (texts[0][1], 0, 0), 1: ("\n".join(passage[:3] + passage[4:]), 1, 1), 2: ("y\nz", 11, 1)}
+
+
+@pytest.mark.parametrize("step", [
+    lambda batch: [near_duplicates.units_of_weight(batch)],
+    lambda batch: passages.listed_runs([batch], 200),
+])
+def test_arrays_per_byte_stay_small(step):
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(300)) for _ in range(900)]
+    ids = pa.array(range(900), pa.int64())
+    batch = pa.record_batch([ids, ids, pa.array(texts)], ["document", "text_hash", "text"])
+    tracemalloc.start()
+    try:
+        for _ in step(batch):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_small_parts_keep_the_numbers_of_texts():
+    texts = [f"{i} a b c d e " * 2000 for i in range(40)]  # several parts
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    text, unit = near_duplicates.units_of_weight(batch)
+    whole = near_duplicates._copies(*near_duplicates.shingles(*passages.text_bytes(batch.column("text"))))
+    assert (text == whole[0]).all() and (unit == whole[1]).all()
